@@ -83,7 +83,11 @@ def to_change_rows(log: DataFrame, written_at: datetime | Column | None = None)
     Null or undecodable values give rows with only the ``kafka_*`` columns and the write time.
     The decode runs once per record; every output column reads the same decoded struct.
     """
-    decoded = with_decoded(project_log_metadata(log))
+    return decoded_to_change_rows(with_decoded(project_log_metadata(log)), written_at)
+
+
+def decoded_to_change_rows(decoded: DataFrame, written_at: datetime | Column | None = None) -> DataFrame:
+    """Change-table columns from ``kafka_*`` columns plus the decoded envelope ``ev``."""
     if written_at is None:
         stamp = F.lit(None).cast("timestamp")
     elif isinstance(written_at, Column):
