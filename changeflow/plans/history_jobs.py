@@ -83,3 +83,29 @@ def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_partition_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day partitions each ingest batch wrote into."""
     return H.late_partition_writes(_history(spark, data_dir))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating what the jobs
+# above return, used by the tests.
+HISTORY_REPLAY_DUPLICATES_SQL = """
+SELECT kafka_topic, kafka_partition, kafka_offset, count(*) AS copies,
+       min(iceberg_written_at) AS first_written_at, max(iceberg_written_at) AS last_written_at
+FROM change_history GROUP BY 1, 2, 3 HAVING count(*) > 1
+"""
+
+INGEST_LATENCY_SQL = """
+WITH l AS (SELECT CAST(timezone('UTC', iceberg_written_at) AS DATE) AS write_date, kafka_topic,
+                  epoch_us(iceberg_written_at) // 1000 - ts_ms AS lat
+           FROM change_history WHERE ts_ms IS NOT NULL)
+SELECT write_date, kafka_topic, count(*) AS rows, min(lat) AS min_ms, max(lat) AS max_ms, avg(lat) AS avg_ms
+FROM l GROUP BY 1, 2
+"""
+
+LATE_PARTITION_WRITES_SQL = """
+SELECT iceberg_written_at, count(*) AS rows,
+       count(DISTINCT CAST(timezone('UTC', event_ts) AS DATE)) AS dates,
+       min(CAST(timezone('UTC', event_ts) AS DATE)) AS oldest_date,
+       max(CAST(timezone('UTC', event_ts) AS DATE)) AS newest_date,
+       count(*) FILTER (WHERE event_ts IS NULL) AS null_event_rows
+FROM change_history GROUP BY 1
+"""

@@ -186,3 +186,42 @@ def encode_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     recs = C.decoded_distinct(load_log(spark, data_dir), ev=F.col("ev"))
     good = recs.where(F.col("ev.decoded"))
     return good.select(*C.RECORD_KEY, encode_envelope(F.col("ev").dropFields("decoded")).alias("value_out"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating what the jobs
+# above return, used by the tests.
+LOG_END_OFFSETS_SQL = """
+SELECT topic, "partition", max("offset") + 1 AS end_offset FROM change_log GROUP BY 1, 2
+"""
+
+NEXT_OFFSETS_SQL = """
+SELECT topic, "partition", max("offset") + 1 AS next_offset FROM change_log
+WHERE CAST(timezone('UTC', "timestamp") AS DATE) = DATE '2026-05-06' GROUP BY 1, 2
+"""
+
+PARTITION_SKEW_SQL = """
+WITH r AS (SELECT DISTINCT topic, "partition", "offset" FROM change_log),
+c AS (SELECT topic, "partition", count(*) AS records FROM r GROUP BY 1, 2),
+t AS (SELECT topic, sum(records) AS tot, count(*) AS n FROM c GROUP BY 1)
+SELECT c.topic, c."partition", c.records, c.records / t.tot AS share,
+       c.records / (t.tot / t.n) AS ratio, c.records / (t.tot / t.n) > 2 AS hot
+FROM c JOIN t USING (topic)
+"""
+
+PAYLOAD_SIZE_PROFILE_SQL = """
+WITH r AS (SELECT topic, "partition", "offset", any_value(value) AS value FROM change_log
+           GROUP BY 1, 2, 3)
+SELECT topic, substr(hex(value), 1, 2) = '00' AS framed, count(*) AS records,
+       CAST(min(octet_length(value)) AS INTEGER) AS min_bytes, CAST(max(octet_length(value)) AS INTEGER) AS max_bytes,
+       avg(octet_length(value)) AS avg_bytes, CAST(sum(octet_length(value)) AS BIGINT) AS total_bytes,
+       count(*) FILTER (WHERE octet_length(value) > 1024) AS over_1k,
+       count(*) FILTER (WHERE octet_length(value) > 8192) AS over_8k
+FROM r WHERE value IS NOT NULL GROUP BY 1, 2
+"""
+
+OFFSET_GAPS_SQL = """
+WITH o AS (SELECT DISTINCT topic, "partition", "offset" FROM change_log),
+p AS (SELECT *, lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS prev FROM o)
+SELECT topic, "partition", prev + 1 AS gap_start, "offset" - 1 AS gap_end, "offset" - prev - 1 AS missing
+FROM p WHERE "offset" - prev > 1
+"""

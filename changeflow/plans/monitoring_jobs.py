@@ -65,3 +65,41 @@ def lag_growth_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def exporter_ledger_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exporter committed-offset samples against the commit ledger's position."""
     return M.exporter_ledger_reconcile(_samples(spark, data_dir), read_table(spark, data_dir, "offset_commits"))
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating what the jobs
+# above return, used by the tests.
+GROUP_LAG_SQL = """
+SELECT sample_ts, CAST(sum(value) AS BIGINT) AS total_lag
+FROM (SELECT DISTINCT * FROM offset_samples)
+WHERE metric = 'lag' AND consumer_group = 'cdc-history-writer' GROUP BY 1
+"""
+
+COMMITTED_TOTAL_SQL = """
+SELECT sample_ts, CAST(sum(value) AS BIGINT) AS committed
+FROM (SELECT DISTINCT * FROM offset_samples)
+WHERE metric = 'committed_offset' AND consumer_group = 'cdc-history-writer' GROUP BY 1
+"""
+
+NET_LAG_SQL = """
+WITH s AS (SELECT DISTINCT * FROM offset_samples),
+e AS (SELECT sample_ts, sum(value) AS ends FROM s WHERE metric = 'end_offset' AND topic = 'crm.customers.cdc' GROUP BY 1),
+c AS (SELECT sample_ts, sum(value) AS commits FROM s
+      WHERE metric = 'committed_offset' AND consumer_group = 'cdc-history-writer' GROUP BY 1)
+SELECT sample_ts, CAST(greatest(0, ends - commits) AS BIGINT) AS net_lag FROM e JOIN c USING (sample_ts)
+"""
+
+COUNTER_DROPS_SQL = """
+WITH s AS (SELECT DISTINCT * FROM offset_samples WHERE metric IN ('end_offset', 'committed_offset')),
+p AS (SELECT *, lag(value) OVER (PARTITION BY metric, consumer_group, topic, "partition" ORDER BY sample_ts) AS prev FROM s)
+SELECT metric, consumer_group, topic, "partition", sample_ts, prev AS previous_value, value FROM p WHERE value < prev
+"""
+
+SAMPLE_GAPS_SQL = """
+WITH s AS (SELECT DISTINCT metric, consumer_group, topic, "partition", sample_ts FROM offset_samples),
+p AS (SELECT *, lag(sample_ts) OVER (PARTITION BY metric, consumer_group, topic, "partition" ORDER BY sample_ts) AS prev FROM s),
+g AS (SELECT *, (epoch_us(sample_ts) - epoch_us(prev)) / 1e6 AS gap FROM p)
+SELECT metric, consumer_group, topic, "partition", prev AS gap_after, sample_ts AS gap_before,
+       CAST(round(gap / 30) - 1 AS BIGINT) AS missed
+FROM g WHERE gap > 45
+"""

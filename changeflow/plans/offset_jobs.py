@@ -238,3 +238,37 @@ def backlog_drain_plan(spark: SparkSession, data_dir: str, cap: int = 50_000, tr
         "processed",
         "backlog",
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) stating what the jobs
+# above return, used by the tests.
+COMMIT_POSITIONS_SQL = """
+SELECT consumer_group, topic, "partition", arg_max(next_offset, commit_seq) AS position,
+       arg_max(committed_at, commit_seq) AS committed_at
+FROM offset_commits GROUP BY 1, 2, 3
+"""
+
+PARTITION_LAG_SQL = """
+WITH pos AS (SELECT consumer_group, topic, "partition", arg_max(next_offset, commit_seq) AS committed
+             FROM offset_commits WHERE consumer_group = 'cdc-history-writer' GROUP BY 1, 2, 3),
+e AS (SELECT topic, "partition", max("offset") + 1 AS end_offset FROM change_log GROUP BY 1, 2)
+SELECT consumer_group, topic, "partition", committed, end_offset, greatest(0, end_offset - committed) AS lag
+FROM pos JOIN e USING (topic, "partition")
+"""
+
+OVER_COMMITTED_PARTITIONS_SQL = """
+WITH pos AS (SELECT consumer_group, topic, "partition", arg_max(next_offset, commit_seq) AS position
+             FROM offset_commits GROUP BY 1, 2, 3),
+e AS (SELECT topic, "partition", max("offset") + 1 AS end_offset FROM change_log GROUP BY 1, 2)
+SELECT consumer_group, topic, "partition", position, end_offset, position - end_offset AS excess
+FROM pos JOIN e USING (topic, "partition") WHERE position > end_offset
+"""
+
+COMMIT_REGRESSIONS_SQL = """
+WITH d AS (SELECT consumer_group, topic, "partition", commit_seq, any_value(committed_at) AS committed_at,
+                  any_value(next_offset) AS next_offset
+           FROM offset_commits GROUP BY 1, 2, 3, 4),
+p AS (SELECT *, lag(next_offset) OVER (PARTITION BY consumer_group, topic, "partition" ORDER BY commit_seq) AS prev FROM d)
+SELECT consumer_group, topic, "partition", commit_seq, committed_at, prev AS previous_offset, next_offset
+FROM p WHERE next_offset < prev
+"""

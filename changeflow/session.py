@@ -19,9 +19,11 @@ SESSION_DEFAULTS = {
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings the jobs depend on to an existing session."""
+    """Apply the runtime settings the jobs depend on to an existing session, and make sure
+    ``Dataset.checkpoint`` has its shared folder."""
     for key, value in SESSION_DEFAULTS.items():
         spark.conf.set(key, value)
+    checkpoint_root(spark)
     return spark
 
 
@@ -37,11 +39,18 @@ def build_session(app_name: str = "changeflow", master: str | None = None, **con
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (raises when the cluster names none)."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for state and tables")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for state and tables")
+        # A single-machine session (tests, local runs) with no folder configured gets its own.
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="changeflow-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
