@@ -85,7 +85,7 @@ def late_partition_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.late_partition_writes(_history(spark, data_dir))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) stating what the jobs
+# Expected-result SQL (DuckDB, tables registered as views under their names) stating what the jobs
 # above return, used by the tests.
 HISTORY_REPLAY_DUPLICATES_SQL = """
 SELECT kafka_topic, kafka_partition, kafka_offset, count(*) AS copies,

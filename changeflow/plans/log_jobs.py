@@ -188,7 +188,7 @@ def encode_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return good.select(*C.RECORD_KEY, encode_envelope(F.col("ev").dropFields("decoded")).alias("value_out"))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) stating what the jobs
+# Expected-result SQL (DuckDB, tables registered as views under their names) stating what the jobs
 # above return, used by the tests.
 LOG_END_OFFSETS_SQL = """
 SELECT topic, "partition", max("offset") + 1 AS end_offset FROM change_log GROUP BY 1, 2

@@ -67,7 +67,7 @@ def exporter_ledger_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.exporter_ledger_reconcile(_samples(spark, data_dir), read_table(spark, data_dir, "offset_commits"))
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) stating what the jobs
+# Expected-result SQL (DuckDB, tables registered as views under their names) stating what the jobs
 # above return, used by the tests.
 GROUP_LAG_SQL = """
 SELECT sample_ts, CAST(sum(value) AS BIGINT) AS total_lag

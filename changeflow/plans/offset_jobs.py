@@ -240,7 +240,7 @@ def backlog_drain_plan(spark: SparkSession, data_dir: str, cap: int = 50_000, tr
     )
 
 
-# Reference SQL (DuckDB, tables registered as views under their names) stating what the jobs
+# Expected-result SQL (DuckDB, tables registered as views under their names) stating what the jobs
 # above return, used by the tests.
 COMMIT_POSITIONS_SQL = """
 SELECT consumer_group, topic, "partition", arg_max(next_offset, commit_seq) AS position,

@@ -1,6 +1,6 @@
 """Schemas of the change log, the change envelope and the tables built from them.
 
-The protobuf field tables below are the wire contract of the change events: field numbers,
+The protobuf field tables below are the wire format of the change events: field numbers,
 names and scalar types must match what the producers write, so they are stated here once and
 every Spark schema, the protobuf descriptor and the JSON renderings are derived from them.
 """
