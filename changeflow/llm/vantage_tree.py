@@ -1,9 +1,9 @@
 """Approximate nearest neighbours with vantage-point trees.
 
 The vectors are dealt into shards and each shard gets its own tree. A node holds a vantage point and
-the median distance of its vectors to it; the near half of a query is searched first, and the other
-half only if the triangle inequality leaves room for a closer vector there. ``relax`` scales that
-test: at 1 the search is exact, above 1 it skips halves whose border is close to the best distance so
+the median distance of its vectors to it. A query first searches the leaf on its own side of every such
+border, and then each other half for which the triangle inequality leaves room for a closer vector.
+``relax`` scales that test: at 1 the search is exact, above 1 it skips halves whose border is close to the best distance so
 far. Distances between vectors of many dimensions differ little, so that few halves can be skipped
 without a loss: on unit vectors of 64 dimensions, 4 finds 99 % of the true neighbours and 6 finds 95 %.
 """
@@ -66,27 +66,43 @@ def tree_search(
         best[active] = np.take_along_axis(both, order, axis=1)
         found[active] = np.take_along_axis(names, order, axis=1)
 
-    def visit(node: tuple, active: np.ndarray) -> None:
-        if not len(active):
+    def home(node: tuple, active: np.ndarray) -> None:
+        """Search only the leaf on each query's own side of every border, for a first bound."""
+        if len(node) == 1:
+            leaf(node[0], active)
+            searched[active] = node[0][0]
             return
+        near = nearer(node, active)[0]
+        for half, side in ((node[2], near), (node[3], ~near)):
+            if side.any():
+                home(half, active[side])
+
+    def visit(node: tuple, active: np.ndarray) -> None:
+        """Search every other leaf that the bounds leave open."""
         if len(node) == 1:
+            active = active[searched[active] != node[0][0]]
             for start in range(0, len(active), 512):
                 leaf(node[0], active[start : start + 512])
             return
-        vantage, middle, inside, outside = node
+        near, gap = nearer(node, active)
+        room = gap * relax <= best[active, -1] * (1 + ROUNDING) + ROUNDING
+        for half, side in ((node[2], near | room), (node[3], ~near | room)):
+            if side.any():
+                visit(half, active[side])
+
+    def nearer(node: tuple, active: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Whether each query is inside the border, and how far from it."""
+        vantage, middle = node[:2]
         if middle is None:
-            visit(inside, active)
-            visit(outside, active)
-            return
+            return np.ones(len(active), dtype=bool), np.zeros(len(active))
         gap = np.sqrt(((queries[active] - vantage) ** 2).sum(axis=1)) - middle
-        near, far = active[gap <= 0], active[gap > 0]
-        visit(inside, near)
-        visit(outside, far)
-        room = lambda who, width: who[np.abs(width) * relax <= best[who, -1] * (1 + ROUNDING) + ROUNDING]
-        visit(outside, room(near, gap[gap <= 0]))
-        visit(inside, room(far, gap[gap > 0]))
-
-    visit(build_tree(points, np.arange(len(points)), np.random.default_rng(0)), np.arange(len(queries)))
+        return gap <= 0, np.abs(gap)
+
+    searched = np.full(len(queries), -1)
+    tree, everyone = build_tree(points, np.arange(len(points)), np.random.default_rng(0)), np.arange(len(queries))
+    for start in range(0, len(queries), 512):
+        home(tree, everyone[start : start + 512])
+    visit(tree, everyone)
     rows, columns = np.nonzero(np.isfinite(best))
     return q_ids[rows], found[rows, columns], best[rows, columns]
 
