@@ -45,6 +45,12 @@ def maybe_among(ids: DataFrame) -> Callable[[Column], Column]:
     return lambda value: test(place(value))
 
 
+def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose ``doc_id`` is in ``ids``; rows with a null one stay."""
+    likely = F.col("doc_id").isNotNull() & maybe_among(ids)(F.coalesce("doc_id", F.lit(0)))
+    return docs.where(~likely).union(docs.where(likely).join(ids, "doc_id", "left_anti").select(docs.columns))
+
+
 def merged_spans(spans: DataFrame, at_least: int = 1) -> DataFrame:
     """doc_id and its sorted, disjoint ``cuts`` (start, stop) from spans that may touch or overlap; runs
     shorter than ``at_least`` are left out."""

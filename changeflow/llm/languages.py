@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -215,6 +216,19 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def in_known_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """``docs`` without the rows whose text is rejected."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("boolean")
+    def rejected(texts: pd.Series) -> pd.Series:
+        column = pa.array(texts, pa.string(), from_pandas=True)
+        found = predicted([pa.record_batch([column, column], names=["doc_id", "text"])], shared.value)
+        return pd.Series([x for part in found for x in part.column(4).to_pylist()], dtype=bool)
+
+    return docs.where(~rejected(F.col("text").cast("string")))
+
+
 def random_cost(model: LetterModel, grams: dict[str, int]) -> float:
     """Bits for each letter of words whose letters are drawn at random from the language's own."""
     alphabet = sorted({c for gram in grams for c in gram if c != " "})

@@ -188,6 +188,17 @@ def without_repeated_strings(docs: DataFrame) -> DataFrame:
     return cut_out(plain, repeated_strings(plain))
 
 
+def with_first_strings(docs: DataFrame) -> DataFrame:
+    """``docs`` with repeated strings taken out of ``text``, and characters that a cut went through with them;
+    ``n_chars``, if there is one, becomes the new length. Null texts stay null."""
+    cut = without_repeated_strings(docs)
+    text = F.when(F.size("cuts") == 0, F.col("text")).otherwise(F.replace(F.make_valid_utf8("kept"), F.lit("\ufffd"), F.lit("")))
+    changed = cut.withColumn("text", text)
+    if "n_chars" in docs.columns:
+        changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    return changed.select(docs.columns)
+
+
 def documents_without_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each of ``documents`` loses as a repeated string."""
     return cut_digests(without_repeated_strings(read_table(spark, data_dir, "documents").select("doc_id", "text")))

@@ -18,6 +18,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -206,6 +207,20 @@ def toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return scored.select("doc_id", (1 / (1 + F.exp(-z))).alias("score"), "passages")
 
 
+def without_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``docs`` without the rows whose text reaches the score ``TOXIC_SCORE``."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("double")
+    def surprises(texts: pd.Series) -> pd.Series:
+        column = pa.array(texts, pa.string(), from_pandas=True)
+        (scored,) = scored_batches([pa.record_batch([column, column], names=["doc_id", "text"])], shared.value)
+        return scored.column(1).to_pandas()
+
+    z = surprises(F.col("text").cast("string")) * model.slope + model.level
+    return docs.where(1 / (1 + F.exp(-z)) < TOXIC_SCORE)
+
+
 def learned_from(doc_id: str = "doc_id") -> Column:
     """Whether a document may be learned from; a fixed quarter is held out to measure models on."""
     return F.pmod(F.crc32(F.col(doc_id).cast("string")), F.lit(4)) != 2
