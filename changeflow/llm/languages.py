@@ -29,8 +29,8 @@ DISCOUNT = 0.75
 # Documents to learn a language from, and languages, at most.
 LANGUAGE_DOCUMENTS = 2000
 LANGUAGES = 200
-# A text is rejected if its cost is so far on the way from its language's mean to that of random letters;
-# shorter texts never are.
+# A text is rejected if its cost is so far on the way from its language's mean to that of random letters, or
+# to twice the mean if that is further; shorter texts never are.
 REJECTED_SHARE = 0.7
 REJECTED_LETTERS = 50
 UNKNOWN = "und"
@@ -252,7 +252,7 @@ def fit(docs: DataFrame) -> LanguageModel:
     letters = [fit_letters(grams[x]) for x in languages]
     found = identify(sample, LanguageModel(languages, letters, [np.inf] * len(languages))).where("not rejected")
     normal = {r.lang_pred: r.mean for r in found.groupBy("lang_pred").agg(F.avg("cost").alias("mean")).collect()}
-    limits = [normal[x] + REJECTED_SHARE * max(0.0, random_cost(m, grams[x]) - normal[x]) if x in normal else np.inf for x, m in zip(languages, letters)]
+    limits = [normal[x] + REJECTED_SHARE * max(normal[x], random_cost(m, grams[x]) - normal[x]) if x in normal else np.inf for x, m in zip(languages, letters)]
     return LanguageModel(languages, letters, limits)
 
 

@@ -31,9 +31,10 @@ STEM_LETTERS = 4
 LABELLED_TEXTS = 20_000
 MODEL_TERMS = 50_000
 PRIOR_TEXTS = 10.0
-# A term has evidence if its log-odds in toxic texts are this much higher, and if it follows this many
-# different words there: copies of one toxic text repeat all its words, but always after the same ones.
+# A term has evidence if its log-odds in toxic texts are this much higher, if chance alone would put it there
+# so much less often, and if it follows this many different words there: copies of one toxic text repeat all its words, but always after the same ones.
 LEAST_GAIN = 1.5
+LEAST_DEVIATIONS = 2.5
 CONTEXTS = 3
 # Words of an ordinary text, to turn shares of texts into shares of words.
 TEXT_WORDS = 300
@@ -157,7 +158,11 @@ def fit(texts: DataFrame, labels: DataFrame) -> ToxicityModel:
         return F.log((count + prior + 0.01) / (size + PRIOR_TEXTS - count - prior + 0.01))
 
     gain = odds(F.col("toxic"), toxic) - odds(F.col("clean"), clean)
-    kept = terms.where(F.col("contexts") >= CONTEXTS).select("term", "clean", gain.alias("gain"), (gain * F.sqrt("toxic")).alias("z")).where(F.col("gain") > LEAST_GAIN)
+    share = toxic / (clean + toxic)
+    chance = (F.col("clean") + F.col("toxic")) * share
+    z = (F.col("toxic") - chance) / F.sqrt(chance * (1 - share) + 1e-9)
+    kept = terms.where(F.col("contexts") >= CONTEXTS).select("term", "clean", gain.alias("gain"), z.alias("z"))
+    kept = kept.where((F.col("gain") > LEAST_GAIN) & (F.col("z") > LEAST_DEVIATIONS))
     rows = kept.orderBy(F.desc("z"), "term").limit(MODEL_TERMS).collect()
     words = {r.term: r.gain for r in rows if not r.term.endswith("*")}
     stems = {r.term[:-1]: r.gain for r in rows if r.term.endswith("*")}
