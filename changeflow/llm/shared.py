@@ -7,12 +7,13 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.session import work_dir
 
-TEXT_BYTES = 4 << 20
+TEXT_BYTES = 1 << 20
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -23,10 +24,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches so that each holds about ``TEXT_BYTES`` of text (one text at least)."""
+def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = TEXT_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches so that each holds about ``size`` bytes of text (one text at least)."""
     for batch in batches:
-        sizes = np.cumsum([len(x) if x else 0 for x in batch.column(column).to_pylist()]) // TEXT_BYTES
+        sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64)) // size
         cuts = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), batch.num_rows]
         for start, stop in zip(cuts, cuts[1:]):
             if stop > start:

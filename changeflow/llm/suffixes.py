@@ -24,7 +24,7 @@ from changeflow.sources.tables import read_table
 LENGTH = 100
 TOKEN = 32
 MULTIPLIER = 0x9E3779B97F4A7C15
-BUCKET_BYTES = 2 << 20
+BUCKET_BYTES = 1 << 20
 
 
 def token_hashes(data: np.ndarray) -> np.ndarray:
