@@ -97,8 +97,8 @@ def _zigzag(n: int) -> int:
 def split_frame(value: bytes) -> tuple[bool, int | None, list[int] | None, int | None]:
     """Split a registry-framed value: (framed, schema id, message indexes, payload start).
 
-    A value is framed when its first byte is 00. Framed values too short for the header give
-    NULL schema id, indexes and payload start.
+    A value is framed when its first byte is 00. Framed values too short for the header, or with
+    a message index beyond 32 bits, give NULL schema id, indexes and payload start.
     """
     if not value or value[0] != 0:
         return False, None, None, 0
@@ -119,6 +119,8 @@ def split_frame(value: bytes) -> tuple[bool, int | None, list[int] | None, int |
             return True, None, None, None
         idx, pos = item
         indexes.append(_zigzag(idx))
+        if not -(1 << 31) <= indexes[-1] < 1 << 31:
+            return True, None, None, None
     return True, schema_id, indexes, pos
 
 

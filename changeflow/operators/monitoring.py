@@ -104,9 +104,7 @@ def net_lag(samples: DataFrame, topic: str, group: str) -> DataFrame:
 
 def lag_dashboard(samples: DataFrame, group: str, topic: str, range_s: int = 120) -> DataFrame:
     """All dashboard series for one group and one topic, one row per sample time."""
-    relevant = samples.where(
-        (F.col("consumer_group") == group) | ((F.col("metric") == "end_offset") & (F.col("topic") == topic))
-    )
+    relevant = samples.where((F.col("consumer_group") == group) | (F.col("topic") == topic))
     times = relevant.select("sample_ts").distinct()
     lag = metric_total(samples, "lag", "group_lag", group=group)
     committed = metric_total(samples, "committed_offset", "committed_total", group=group)
@@ -180,7 +178,7 @@ def lag_growth_forecast(samples: DataFrame, window_h: float = 6.0) -> DataFrame:
         "points",
         "slope_per_hour",
         "fitted_now",
-        F.greatest(F.lit(0.0), F.col("fitted_now") + F.col("slope_per_hour")).alias("forecast_1h"),
+        F.when(F.col("slope_per_hour").isNotNull(), F.greatest(F.lit(0.0), F.col("fitted_now") + F.col("slope_per_hour"))).alias("forecast_1h"),
         F.when(F.col("slope_per_hour") < 0, -F.col("fitted_now") / F.col("slope_per_hour")).alias("hours_to_zero"),
     )
 

@@ -32,19 +32,17 @@ def dedup_change_table(spark: SparkSession, name: str) -> None:
     files it replaces.
     """
     table = spark.table(name)
-    packed = F.struct(*[c for c in table.columns])
-    keep = table.groupBy("kafka_topic", "kafka_partition", "kafka_offset").agg(
-        F.min_by(packed, F.struct("iceberg_written_at", "write_batch")).alias("r")
-    ).select("r.*")
-    dropped = table.join(keep.select("kafka_topic", "kafka_partition", "kafka_offset", "write_batch", "iceberg_written_at"),
-                         ["kafka_topic", "kafka_partition", "kafka_offset", "write_batch", "iceberg_written_at"], "left_anti")
-    touched = dropped.select("event_date", "write_batch").distinct().checkpoint(eager=True)
-    rewritten = table.join(F.broadcast(touched), ["event_date", "write_batch"], "left_semi").join(
-        keep.select("kafka_topic", "kafka_partition", "kafka_offset", "write_batch", "iceberg_written_at"),
-        ["kafka_topic", "kafka_partition", "kafka_offset", "write_batch", "iceberg_written_at"],
-        "left_semi",
-    ).checkpoint(eager=True)
-    emptied = touched.join(rewritten.select("event_date", "write_batch").distinct(), ["event_date", "write_batch"], "left_anti")
+    key = ["kafka_topic", "kafka_partition", "kafka_offset"]
+    # Rows without an event time lie in the partition of the null date, which an equality join would miss.
+    day = F.coalesce("event_date", F.lit("0001-01-01").cast("date"))
+    counted = table.groupBy(*key).agg(
+        F.min_by(F.struct(*table.columns), F.struct("iceberg_written_at", "write_batch")).alias("r"), F.count("*").alias("n")
+    )
+    repeated = counted.where("n > 1").select(*key)
+    touched = table.join(repeated, key, "left_semi").select(day.alias("_day"), "event_date", "write_batch").distinct().checkpoint(eager=True)
+    rewritten = counted.select("r.*").withColumn("_day", day).join(touched.select("_day", "write_batch"), ["_day", "write_batch"], "left_semi")
+    rewritten = rewritten.checkpoint(eager=True)
+    emptied = touched.join(rewritten.select("_day", "write_batch").distinct(), ["_day", "write_batch"], "left_anti")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     rewritten.select(*table.columns).write.insertInto(name, overwrite=True)
     for row in emptied.collect():

@@ -84,7 +84,9 @@ def resume_ingest_into_history(spark: SparkSession, data_dir: str, group: str =
     new = C.distinct_records(pending).join(stored, C.RECORD_KEY, "left_anti").checkpoint(eager=True)
     if not new.isEmpty():
         written_at = clock or datetime.now(timezone.utc)
-        ST.write_change_batch(spark, name, C.to_change_rows(new, written_at), "resume", 0)
+        # Each resume starts from other commits, which name its batch.
+        last_commit = commits.where(F.col("consumer_group") == group).agg(F.max("commit_seq")).first()[0] or 0
+        ST.write_change_batch(spark, name, C.to_change_rows(new, written_at), "resume", last_commit)
         commit_us = int(written_at.timestamp() * 1_000_000)
         ledger = O.next_offsets(new).select(
             F.lit(group).alias("consumer_group"), "topic", "partition", "next_offset",

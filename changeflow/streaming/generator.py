@@ -9,8 +9,6 @@ slot table (one row per message slot of a second, so its size is the job's total
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -66,21 +64,24 @@ def generate_change_stream(spark: SparkSession, data_dir: str, job_id: int | Non
     if job_id is None or job.isEmpty():
         return spark.createDataFrame([], "worker_index int, topic string, key string, seq bigint, value binary")
     stream, _, duration = status_flip_stream(spark, job)
-    base_log = read_change_log(spark, data_dir)
+    base_log = read_change_log(spark, data_dir).select("topic", "partition", "offset")
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
         recs = batch.withColumn("key", F.col("key_text").cast("binary")).withColumn("timestampType", F.lit(0)).withColumn(
             "headers", F.array().cast("array<struct<key:string,value:binary>>")
         )
-        publish(spark, recs, base_log, log_path, ["timestamp", "worker_index", "seq"], "timestamp")
+        # Offsets go on after the batches before this one, and a batch that runs again replaces itself.
+        so_far = base_log
+        if batch_id > 0:
+            earlier = spark.read.schema("topic string, partition int, offset bigint, batch bigint").parquet(log_path).where(F.col("batch") < batch_id)
+            so_far = base_log.union(earlier.select("topic", "partition", "offset"))
+        publish(spark, recs, so_far, f"{log_path}/batch={batch_id}", ["timestamp", "worker_index", "seq"], "timestamp", mode="overwrite")
 
     query = stream.writeStream.option("checkpointLocation", f"{root}/checkpoint").foreachBatch(publish_batch).start()
-    deadline = time.time() + 600
-    while time.time() < deadline:
+    while not query.awaitTermination(0.2):
         progress = query.lastProgress
         if progress is not None and progress["batchId"] >= duration:
             break
-        time.sleep(0.2)
     query.stop()
     out = spark.read.parquet(log_path)
     return out.select("worker_index", "topic", F.col("key_text").alias("key"), "seq", "value")

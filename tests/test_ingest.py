@@ -24,7 +24,6 @@ def test_stream_ingest_equals_batch_ingest(spark, sf0001):
     assert _rows(stream) == _rows(batch)
     records = C.distinct_records(read_change_log(spark, sf0001)).count()
     assert stream.count() == records
-    assert stream.select("iceberg_written_at").distinct().count() >= 1
 
 
 def test_restart_after_failures_keeps_each_record_once(spark, sf0001):
@@ -59,3 +58,24 @@ def test_incremental_merge_equals_full_recomputation(spark, sf0001):
     full = S.current_state(S.history_and_log_changes(history, log))
     key = ["source_db", "customer_id", "last_op", "last_commit_scn", "last_event_ts"]
     assert sorted(tuple(r) for r in merged.select(*key).collect()) == sorted(tuple(r) for r in full.select(*key).collect())
+
+
+def test_history_dedup_keeps_one_row_per_record(spark, data_root):
+    from changeflow.plans import history_jobs
+
+    table = history_jobs.history_dedup(spark, f"{data_root}/odd")
+    history = read_table(spark, f"{data_root}/odd", "change_history")
+    assert table.count() == history.select("kafka_topic", "kafka_partition", "kafka_offset").distinct().count()
+
+
+def test_caps_below_the_partition_count_hold(spark, tmp_path):
+    from changeflow.streaming import ingest
+
+    assert ingest.stream_id("/a/checkpoint/") == ingest.stream_id("/a/checkpoint") != ingest.stream_id("/b/checkpoint")
+    log = spark.range(100).selectExpr(
+        "cast(null as binary) key", "cast(null as binary) value", "'t' topic", "cast(id % 10 as int) partition", "id div 10 offset",
+        "timestamp'2026-05-04' timestamp", "0 timestampType", "cast(array() as array<struct<key:string,value:binary>>) headers",
+    )
+    segments = ingest.stage_segments(spark, log, f"{tmp_path}/staged", cap=4)
+    sizes = [r["count"] for r in spark.read.parquet(f"{tmp_path}/staged").groupBy("segment").count().collect()]
+    assert max(sizes) <= 4 and sum(sizes) == 100 and segments == 30

@@ -165,3 +165,15 @@ def test_load_summary_zero_duration_has_zero_throughput(spark):
     sends = spark.createDataFrame([(1, "w", 0, ts, None), (1, "w", 0, ts, None)], "job_id bigint, worker string, seq bigint, sent_at timestamp, failed boolean")
     row = W.load_summary(sends).collect()[0]
     assert (row.sent, row.failed, row.seconds, row.per_second) == (1, 0, 0.0, 0.0)
+
+
+def test_forecast_is_null_with_a_single_time(spark):
+    samples = spark.createDataFrame([("2026-05-04 00:00:00", "lag", "g", "t", 0, 5)], "sample_ts string, metric string, consumer_group string, topic string, partition int, value long")
+    row = M.lag_growth_forecast(samples.withColumn("sample_ts", F.to_timestamp("sample_ts"))).first()
+    assert (row.slope_per_hour, row.fitted_now, row.forecast_1h, row.hours_to_zero) == (None,) * 4
+
+
+def test_headers_with_huge_message_indexes_are_unreadable():
+    from changeflow.functions.codec import split_frame
+
+    assert split_frame(b"\x00\x00\x00\x00\x01\x02" + b"\xff" * 8 + b"\x01rest") == (True, None, None, None)
