@@ -34,6 +34,8 @@ LANGUAGES = 200
 REJECTED_SHARE = 0.7
 REJECTED_LETTERS = 50
 UNKNOWN = "und"
+# Texts scored at once: the more, the fewer words are scored again.
+SCORED_BYTES = 4 << 20
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -180,7 +182,7 @@ class LanguageModel:
 
 def predicted(batches, model: LanguageModel) -> Iterator[pa.RecordBatch]:
     """(id, text) to (id, lang_pred, score, cost, rejected)."""
-    for batch in text_slices(batches):
+    for batch in text_slices(batches, size=SCORED_BYTES):
         totals, characters = score_texts(batch.column(1).to_pylist(), model.letters)
         empty = characters == 0
         if model.letters:
