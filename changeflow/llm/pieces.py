@@ -27,7 +27,7 @@ UNIT = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
 NORMAL, BYTE, USER_DEFINED, UNUSED = 1, 6, 4, 5
 UNIGRAM, BPE = 1, 2
 # Words whose encoding a task remembers, at most.
-REMEMBERED = 300_000
+REMEMBERED = 600_000
 
 
 class PieceTransducer:
@@ -56,6 +56,10 @@ class PieceTransducer:
         self.byte_of = {i: b for b, i in self.bytes.items()}
         self.blanks = max((len(p) for p in self.ids if not p.strip(BLANK)), default=1)
         self.starts = {p[:i] for p in self.ids for i in range(1, len(p) + 1)}
+        # No piece joins letters with other characters, but for a few letters such as raised digits.
+        mixed = re.compile(r"[^\W\d_](?=[\W\d_])|(?<=[\W\d_])[^\W\d_]")
+        odd = re.escape("".join(sorted({c for p in self.ids for c in mixed.findall(p.lstrip(BLANK))})))
+        self.parts = re.compile(rf"{BLANK}*[^\W\d_{odd}]+|{BLANK}*(?:(?!{BLANK})[\W\d_{odd}])+|{BLANK}+")
         self.borders: dict[str, dict[str, bool]] = {}
         self.edges: dict[str, tuple[list, list]] = {}
         self.known: dict[str, list[int]] = {}
@@ -165,6 +169,19 @@ class PieceTransducer:
         path = [BLANK * min(self.blanks, blanks - i) for i in range(0, blanks, self.blanks)] + path
         return [i for p in path for i in ([self.ids[p]] if p in self.ids else [self.bytes[b] for b in p.encode()])]
 
+    def new_unit(self, text: str) -> list[int]:
+        """Ids of a word that isn't remembered. Its letters often are, from a word with other marks around them."""
+        parts = self.parts.findall(text)
+        if len(parts) == 1:
+            return self.unit(text)
+        out: list[int] = []
+        for part in parts:
+            ids = self.known.get(part)
+            if ids is None:
+                ids = self.known[part] = self.older.get(part) or self.unit(part)
+            out += ids
+        return out
+
     def encode(self, text: str) -> list[int]:
         if not text:
             return []
@@ -175,7 +192,7 @@ class PieceTransducer:
         for unit in UNIT.findall(self.front + text.replace(" ", BLANK)):
             ids = known.get(unit)
             if ids is None:
-                ids = known[unit] = self.older.get(unit) or self.unit(unit)
+                ids = known[unit] = self.older.get(unit) or self.new_unit(unit)
             out += ids
         return out
 
