@@ -65,6 +65,37 @@ def hot_customers_topk(log: DataFrame, k: int = 20) -> DataFrame:
     )
 
 
+def transaction_commit_lag(log: DataFrame) -> DataFrame:
+    """Per (source db, transaction id): time from the commit until the last change reached the log.
+
+    A change is a distinct (commit SCN, SCN) and reached the log with its first record, so copies and
+    producer retries neither count nor delay it. The commit time is the latest of the records' source
+    times; without one, it and the lag are NULL."""
+    recs = decoded_distinct(
+        log,
+        decoded=F.col("ev.decoded"),
+        source_db=F.col("ev.source.db"),
+        transaction_id=F.col("ev.transaction_id"),
+        scn=F.col("ev.source.scn"),
+        commit_scn=F.col("ev.source.commit_scn"),
+        ts_ms=F.col("ev.ts_ms"),
+    )
+    changes = recs.where(F.col("decoded") & F.col("transaction_id").isNotNull()).groupBy(
+        "source_db", "transaction_id", "commit_scn", "scn"
+    ).agg(
+        F.min("timestamp").alias("logged_at"),
+        F.max("ts_ms").alias("ts_ms"),
+        F.collect_set(F.struct("topic", "partition")).alias("places"),
+    )
+    return changes.groupBy("source_db", "transaction_id").agg(
+        F.count(F.lit(1)).alias("changes"),
+        F.size(F.array_distinct(F.flatten(F.collect_set("places")))).cast("bigint").alias("partitions"),
+        event_time(F.max("ts_ms")).alias("committed_at"),
+        F.max("logged_at").alias("last_logged_at"),
+        (F.unix_millis(F.max("logged_at")) - F.max("ts_ms")).alias("lag_ms"),
+    )
+
+
 def transaction_sizes(log: DataFrame) -> DataFrame:
     """Per (source db, transaction id): records, distinct SCNs, customers, topics, time span and
     distinct commit SCNs."""

@@ -107,6 +107,11 @@ def transaction_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return LP.transaction_sizes(load_log(spark, data_dir))
 
 
+def transaction_commit_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each source transaction took from its commit to the log, to find slow ones."""
+    return LP.transaction_commit_lag(load_log(spark, data_dir))
+
+
 def scn_order_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records whose commit SCN is below one already seen earlier in the partition."""
     return LP.scn_order_violations(load_log(spark, data_dir))

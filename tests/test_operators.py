@@ -177,3 +177,18 @@ def test_headers_with_huge_message_indexes_are_unreadable():
     from changeflow.functions.codec import split_frame
 
     assert split_frame(b"\x00\x00\x00\x00\x01\x02" + b"\xff" * 8 + b"\x01rest") == (True, None, None, None)
+
+
+def test_commit_lag_ignores_retries(spark):
+    from changeflow.functions.codec import encode_envelope
+    from changeflow.operators import log_profile as LP
+    from changeflow.schemas import ENVELOPE_TYPE
+
+    row = lambda part, off, scn, ts, at: (part, off, f'{{"op":"u","ts_ms":{ts},"transaction_id":"x","source":{{"db":"A","scn":"{scn}","commit_scn":7}}}}', at)
+    rows = [row(0, 1, 1, 1000, 3.0), row(1, 1, 2, 2000, 5.5), row(1, 1, 2, 2000, 5.5), row(1, 9, 2, 2000, 90.0)]
+    log = spark.createDataFrame(rows, "partition int, offset bigint, js string, at double").select(
+        F.lit("t").alias("topic"), "partition", "offset", F.timestamp_millis((F.col("at") * 1000).cast("bigint")).alias("timestamp"),
+        encode_envelope(F.from_json("js", ENVELOPE_TYPE)).alias("value"),
+    )
+    out = LP.transaction_commit_lag(log).collect()
+    assert [(r.source_db, r.transaction_id, r.changes, r.partitions, r.lag_ms) for r in out] == [("A", "x", 2, 2, 3500)]
