@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.llm.shared import text_slices
+from changeflow.llm.shared import short_batches, text_slices
 from changeflow.llm.toxicity import learned_from
 from changeflow.sources.tables import read_table
 
@@ -36,6 +36,8 @@ REJECTED_LETTERS = 50
 UNKNOWN = "und"
 # Texts scored at once: the more, the fewer words are scored again.
 SCORED_BYTES = 4 << 20
+# Different words whose letters are looked up at once, which bounds a task's memory.
+SCORED_WORDS = 20_000
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -117,26 +119,34 @@ def score_texts(texts: list[str | None], models: list[LetterModel]) -> tuple[np.
     coded = [[index.setdefault(w, len(index)) for w in LETTERS.findall((t or "").lower())] for t in texts]
     sizes = np.fromiter((len(w) + 1 for w in index), dtype=np.int64, count=len(index))
     totals, characters = np.zeros((len(texts), len(models))), np.zeros(len(texts))
-    if not index:
-        return totals, characters
+    different = list(index)
+    own = np.empty((len(different), len(models)))
+    for start in range(0, len(different), SCORED_WORDS):
+        part = slice(start, start + SCORED_WORDS)
+        own[part] = word_costs(different[part], sizes[part], models)
+    for i, words in enumerate(coded):
+        if words:
+            totals[i] = own[words].sum(axis=0)
+            characters[i] = sizes[words].sum()
+    return totals, characters
+
+
+def word_costs(words: list[str], sizes: np.ndarray, models: list[LetterModel]) -> np.ndarray:
+    """Log-probability of each word and the blank after it, together ``sizes`` characters, by each model."""
     pad = " " * (ORDER - 1)
-    codes = text_codes("".join(f"{pad}{w} " for w in index))
+    codes = text_codes("".join(f"{pad}{w} " for w in words))
     stops = np.cumsum(sizes + ORDER - 1)
-    starts = stops - sizes
     inside = np.arange(len(codes)) - np.repeat(stops - sizes - (ORDER - 1), sizes + ORDER - 1) >= ORDER - 1
     places = np.flatnonzero(inside)
     hashes = [gram_hashes(codes, n) for n in range(ORDER + 1)]
-    own = np.empty((len(index), len(models)))
-    shifted = [h[places] for h in hashes]
+    at = [h[places] for h in hashes]
     before = [h[places - 1] for h in hashes]
+    del hashes
+    starts = np.cumsum(sizes) - sizes
+    out = np.empty((len(words), len(models)))
     for m, model in enumerate(models):
-        cost = placed_costs(model, shifted, before)
-        own[:, m] = np.add.reduceat(cost, np.cumsum(sizes) - sizes)
-    for i, words in enumerate(coded):
-        if words:
-            totals[i] = own[words].sum(axis=0)
-            characters[i] = sizes[words].sum()
-    return totals, characters
+        out[:, m] = np.add.reduceat(placed_costs(model, at, before), starts)
+    return out
 
 
 def placed_costs(model: LetterModel, at: list[np.ndarray], before: list[np.ndarray]) -> np.ndarray:
@@ -211,6 +221,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A null text, or one without a letter, is ``und`` with score 0, no cost, and rejected. Repeated rows are
     predicted each; a null ``doc_id`` stays null; other columns are not read. A model of no languages gives
     ``und`` for every text."""
+    short_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     return texts.mapInArrow(
@@ -220,6 +231,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def in_known_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """``docs`` without the rows whose text is rejected."""
+    short_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("boolean")
@@ -242,6 +254,7 @@ def random_cost(model: LetterModel, grams: dict[str, int]) -> float:
 def fit(docs: DataFrame) -> LanguageModel:
     """Learn from ``docs`` (doc_id, text, lang): the ``LANGUAGES`` most frequent languages, and of each about
     ``LANGUAGE_DOCUMENTS`` documents, picked by a hash of their id. Null languages and texts are left out."""
+    short_batches(docs.sparkSession)
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     sizes = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES)
     shares = F.broadcast(sizes.select("lang", (LANGUAGE_DOCUMENTS / F.col("count")).alias("share")))

@@ -20,6 +20,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changeflow.llm.shared import short_batches
 from changeflow.llm.tokens import byte_encoder, tokenizer_text
 from changeflow.sources.tables import read_table
 
@@ -177,6 +178,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int = END_ID, size:
         if rows:
             yield pa.record_batch(list(map(list, zip(*rows))), schema=schema)
 
+    short_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(pack, PIECES)
 
 

@@ -8,12 +8,19 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.session import work_dir
 
 TEXT_BYTES = 1 << 20
+BATCH_ROWS = 2000
+
+
+def short_batches(spark: SparkSession) -> None:
+    """Have the session pass texts to Python at most ``BATCH_ROWS`` at a time. Spark and the Python process
+    hold a whole batch several times over, which long texts would make a large part of an executor's memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changeflow.llm.cutting import cut_digests, cut_out, joined_bytes, maybe_among
-from changeflow.llm.shared import stored, text_slices
+from changeflow.llm.shared import short_batches, stored, text_slices
 from changeflow.sources.tables import read_table
 
 LENGTH = 100
@@ -164,6 +164,7 @@ def compared_piece(piece: pa.RecordBatch) -> pa.RecordBatch:
 def repeated_strings(docs: DataFrame) -> DataFrame:
     """doc_id, start and stop of spans that together cover every string of ``LENGTH`` bytes that also starts
     earlier: in a document with a smaller id, or before it in the same document."""
+    short_batches(docs.sparkSession)
     texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     tokens = texts.mapInArrow(named_tokens, "token long, doc_id long")
     again = tokens.withColumn("n", F.count("*").over(Window.partitionBy("token"))).where("n > 1")

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changeflow.llm.shared import short_batches
 from changeflow.sources.tables import read_table
 
 WORD = re.compile(r"\w+")
@@ -107,6 +108,7 @@ def scored_batches(batches, model: ToxicityModel) -> Iterator[pa.RecordBatch]:
 
 
 def with_surprise(texts: DataFrame, model: ToxicityModel) -> DataFrame:
+    short_batches(texts.sparkSession)
     shared = texts.sparkSession.sparkContext.broadcast(model)
     return texts.mapInArrow(
         lambda batches: scored_batches(batches, shared.value),
@@ -143,6 +145,7 @@ def fit(texts: DataFrame, labels: DataFrame) -> ToxicityModel:
 
     It uses the first ``LABELLED_TEXTS`` rows of each label in the order of a hash of their id: half of
     them for the words' evidence and half for the calibration."""
+    short_batches(texts.sparkSession)
     order = F.xxhash64("doc_id")
     chosen = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic"), (F.pmod(order, F.lit(2)) == 0).alias("for_words"))
     picked = [chosen.where(F.col("toxic") == y).orderBy(order, "doc_id").limit(LABELLED_TEXTS) for y in (0, 1)]
@@ -214,6 +217,7 @@ def toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def without_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """``docs`` without the rows whose text reaches the score ``TOXIC_SCORE``."""
+    short_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("double")
