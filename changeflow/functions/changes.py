@@ -17,6 +17,10 @@ RECORD_KEY = ["topic", "partition", "offset"]
 CHANGE_KEY = ["kafka_topic", "kafka_partition", "kafka_offset"]
 
 
+# Epoch milliseconds, either way, that a timestamp in 64-bit microseconds can hold.
+MOST_MS = (2**63 - 1) // 1000
+
+
 def distinct_records(log: DataFrame) -> DataFrame:
     """One row per (topic, partition, offset): rows equal on the log position are copies."""
     return log.dropDuplicates(RECORD_KEY)
@@ -34,8 +38,10 @@ def project_log_metadata(log: DataFrame) -> DataFrame:
 
 
 def event_time(ts_ms: Column | str) -> Column:
-    """Exact event timestamp of epoch milliseconds (no rounding through floating point)."""
-    return F.timestamp_millis(F.col(ts_ms) if isinstance(ts_ms, str) else ts_ms)
+    """Exact event timestamp of epoch milliseconds (no rounding through floating point); NULL beyond
+    what a timestamp can hold."""
+    ms = F.col(ts_ms) if isinstance(ts_ms, str) else ts_ms
+    return F.when(ms.between(-MOST_MS, MOST_MS), F.timestamp_millis(ms))
 
 
 def with_decoded(df: DataFrame, value: str = "value", into: str = "ev") -> DataFrame:

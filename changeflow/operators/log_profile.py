@@ -276,7 +276,7 @@ def late_events(log: DataFrame, threshold_s: int = 300) -> DataFrame:
     time), early (log time before event time) and the largest lateness in seconds."""
     recs = decoded_distinct(log, decoded=F.col("ev.decoded"), ts_ms=F.col("ev.ts_ms"))
     recs = recs.where(F.col("decoded") & F.col("ts_ms").isNotNull())
-    late_us = F.unix_micros("timestamp") - F.col("ts_ms") * 1000
+    late_us = F.try_subtract(F.unix_micros("timestamp"), F.unix_micros(event_time("ts_ms")))
     recs = recs.withColumn("_late", late_us)
     return recs.groupBy(F.to_date("timestamp").alias("log_date"), "topic").agg(
         F.count(F.lit(1)).alias("changes"),

@@ -9,7 +9,7 @@ divided by the seconds between the first and last sample in the range.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeflow.functions.sequences import time_bucket, with_previous
@@ -38,7 +38,7 @@ def metric_total(samples: DataFrame, metric: str, out: str, group: str | None =
 
 
 def series_rates(series: DataFrame, times: DataFrame, range_s: int = 120) -> DataFrame:
-    """Per evaluation time: the sum of per-series counter rates over ``(t - range_s, t]``
+    """Per evaluation time and metric: the sum of per-series counter rates over ``(t - range_s, t]``
     (NULL when no series has two samples in range).
 
     Work is split by (series, day). Each day also receives copies of the previous day's last
@@ -71,6 +71,7 @@ def series_rates(series: DataFrame, times: DataFrame, range_s: int = 120) -> Dat
     )
     rates = merged.where(F.col("_kind") == 1).select(
         "_t",
+        "metric",
         F.when(
             F.col("_n") >= 2,
             F.try_divide(
@@ -79,7 +80,7 @@ def series_rates(series: DataFrame, times: DataFrame, range_s: int = 120) -> Dat
             ),
         ).alias("_rate"),
     )
-    return rates.groupBy(F.timestamp_micros("_t").alias("sample_ts")).agg(F.sum("_rate").alias("rate"))
+    return rates.groupBy(F.timestamp_micros("_t").alias("sample_ts"), "metric").agg(F.sum("_rate").alias("rate"))
 
 
 def commit_rate(samples: DataFrame, group: str, range_s: int = 120) -> DataFrame:
@@ -103,20 +104,26 @@ def net_lag(samples: DataFrame, topic: str, group: str) -> DataFrame:
 
 
 def lag_dashboard(samples: DataFrame, group: str, topic: str, range_s: int = 120) -> DataFrame:
-    """All dashboard series for one group and one topic, one row per sample time."""
+    """All dashboard series for one group and one topic, one row per sample time of either."""
     relevant = samples.where((F.col("consumer_group") == group) | (F.col("topic") == topic))
-    times = relevant.select("sample_ts").distinct()
-    lag = metric_total(samples, "lag", "group_lag", group=group)
-    committed = metric_total(samples, "committed_offset", "committed_total", group=group)
-    ends = metric_total(samples, "end_offset", "_ends", topic=topic)
-    c_series = _of(samples, "committed_offset", group)
-    e_series = _of(samples, "end_offset", topic=topic)
-    c_rate = series_rates(c_series, times, range_s).withColumnRenamed("rate", "_crate")
-    e_rate = series_rates(e_series, times, range_s).withColumnRenamed("rate", "_erate")
-    out = times
-    for part in (lag, committed, ends, c_rate, e_rate):
-        out = out.join(part, "sample_ts", "left")
-    return out.select(
+    of_group, of_topic = F.col("consumer_group") == group, F.col("topic") == topic
+    is_commit = (F.col("metric") == "committed_offset") & of_group
+    is_end = (F.col("metric") == "end_offset") & of_topic
+
+    def total(cond: Column) -> Column:
+        return F.sum(F.when(cond, F.col("value"))).cast("bigint")
+
+    totals = relevant.groupBy("sample_ts").agg(
+        total((F.col("metric") == "lag") & of_group).alias("group_lag"),
+        total(is_commit).alias("committed_total"),
+        total(is_end).alias("_ends"),
+    )
+    rates = series_rates(relevant.where(is_commit | is_end), relevant.select("sample_ts"), range_s)
+    rates = rates.groupBy("sample_ts").agg(
+        F.max(F.when(F.col("metric") == "committed_offset", F.col("rate"))).alias("_crate"),
+        F.max(F.when(F.col("metric") == "end_offset", F.col("rate"))).alias("_erate"),
+    )
+    return totals.join(rates, "sample_ts", "left").select(
         "sample_ts",
         "group_lag",
         "committed_total",

@@ -95,13 +95,13 @@ def snapshot_lag_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshots_to_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild commit-ledger rows from the snapshots; documents that do not parse go to a
-    quarantine table. Ledger rows are appended only when not already present, so a rerun adds
-    nothing."""
+    quarantine table, which every run replaces. Ledger rows are appended only when not already
+    present, so a rerun adds nothing."""
     configure(spark)
     snaps = read_table(spark, data_dir, "offset_snapshots").dropDuplicates()
     checked = D.parse_offsets_lenient(snaps, "offsets_json")
     out = work_dir(spark, "snapshots_to_ledger")
-    checked.where(F.col("_status") == "bad").select(*snaps.columns).write.mode("append").parquet(f"{out}/quarantine")
+    checked.where(F.col("_status") == "bad").select(*snaps.columns).write.mode("overwrite").parquet(f"{out}/quarantine")
     rows = D.explode_offsets(checked.where(F.col("_status") == "ok"), ["consumer_group", "committed_at"])
     ts = _snapshot_time("committed_at")
     ledger = rows.select(

@@ -192,3 +192,28 @@ def test_commit_lag_ignores_retries(spark):
     )
     out = LP.transaction_commit_lag(log).collect()
     assert [(r.source_db, r.transaction_id, r.changes, r.partitions, r.lag_ms) for r in out] == [("A", "x", 2, 2, 3500)]
+
+
+def test_event_times_convert_as_far_as_timestamps_reach(spark):
+    from changeflow.functions.changes import event_time
+
+    df = spark.createDataFrame([(2**63 - 1,), (10**15,), (-1_500,), (None,)], "ts_ms bigint")
+    assert [r[0] for r in df.select(F.unix_micros(event_time("ts_ms"))).collect()] == [None, 10**18, -1_500_000, None]
+
+
+def test_dashboard_has_every_sample_time_of_group_or_topic(spark):
+    at = lambda s: dt.datetime(2026, 5, 1, 0, 0, s, tzinfo=UTC)
+    samples = spark.createDataFrame(
+        [
+            (at(0), "committed_offset", "g", "t", 0, 10), (at(0), "end_offset", None, "t", 0, 14), (at(0), "lag", "g", "t", 0, 4),
+            (at(30), "committed_offset", "g", "t", 0, 40), (at(30), "end_offset", None, "t", 0, 29),
+            (at(45), "committed_offset", "other", "t", 0, 1), (at(50), "committed_offset", "other", "u", 0, 1),
+        ],
+        "sample_ts timestamp, metric string, consumer_group string, topic string, partition int, value bigint",
+    )
+    rows = M.lag_dashboard(samples, "g", "t").orderBy("sample_ts").collect()
+    assert [tuple(r)[1:] for r in rows] == [
+        (4, 10, None, None, None, 4),
+        (None, 40, 1.0, 60.0, 30.0, 0),
+        (None, None, 1.0, 60.0, 30.0, None),
+    ]
