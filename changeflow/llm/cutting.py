@@ -24,23 +24,31 @@ def joined_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(parts), dtype=np.uint8), starts
 
 
+def bitmap(places: DataFrame) -> np.ndarray:
+    """``ID_BITS`` bits, packed lowest first, of which those in the one column of ``places`` (from 0) are set."""
+    placed = places.select((F.col(places.columns[0]) + 1).alias("p"))
+    parts = placed.groupBy(F.bitmap_bucket_number("p").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("p")).alias("bits"))
+    bits = np.zeros((ID_BITS // 8 // BUCKET_BYTES, BUCKET_BYTES), dtype=np.uint8)
+    for part in parts.toLocalIterator():
+        bits[part.bucket - 1] = np.frombuffer(part.bits, dtype=np.uint8)
+    return bits.reshape(-1)
+
+
+def is_set(bits: np.ndarray, places: np.ndarray) -> np.ndarray:
+    return (bits[places // 8] >> (places % 8) & 1).astype(bool)
+
+
 def maybe_among(ids: DataFrame) -> Callable[[Column], Column]:
     """A test that is true for every id in the one column of ``ids``, and for few others.
 
     The ids are hashed into a bitmap of fixed size. With it, a join need only shuffle the texts that are
     likely to find a partner."""
-    place = lambda value: F.pmod(F.xxhash64(value.cast("long")), F.lit(ID_BITS)) + 1
-    placed = ids.select(place(F.col(ids.columns[0])).alias("p"))
-    parts = placed.groupBy(F.bitmap_bucket_number("p").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("p")).alias("bits"))
-    bits = np.zeros((ID_BITS // 8 // BUCKET_BYTES, BUCKET_BYTES), dtype=np.uint8)
-    for part in parts.toLocalIterator():
-        bits[part.bucket - 1] = np.frombuffer(part.bits, dtype=np.uint8)
-    shared = ids.sparkSession.sparkContext.broadcast(bits.reshape(-1))
+    place = lambda value: F.pmod(F.xxhash64(value.cast("long")), F.lit(ID_BITS))
+    shared = ids.sparkSession.sparkContext.broadcast(bitmap(ids.select(place(F.col(ids.columns[0])))))
 
     @F.pandas_udf("boolean")
     def test(places: pd.Series) -> pd.Series:
-        at = places.to_numpy() - 1
-        return pd.Series((shared.value[at // 8] >> (at % 8) & 1).astype(bool))
+        return pd.Series(is_set(shared.value, places.to_numpy()))
 
     return lambda value: test(place(value))
 
