@@ -182,7 +182,7 @@ def hard_negatives(rows: DataFrame, is_anchor: str, positives: int = 5, negative
 
     ``rows`` are (id, label, vector of whole numbers); ``is_anchor`` is a condition on ``id``. Rows with a
     null id, label or vector, or with a null component, take no part; of rows that repeat an id, the one with
-    the smallest vector does. A hundred times a score must fit a long. An anchor without others of its label, or
+    the smallest vector does. Scores must fit a long. An anchor without others of its label, or
     without rows in a window, has no output there, and an empty table gives none."""
     usable = rows.select(F.col("id").cast("long"), F.col("label").cast("long"), F.col("vector").cast("array<long>"))
     usable = usable.where(F.col("id").isNotNull() & F.col("label").isNotNull() & is_usable(F.col("vector")))
@@ -202,9 +202,9 @@ def hard_negatives(rows: DataFrame, is_anchor: str, positives: int = 5, negative
     near = near.withColumn("place", F.row_number().over(order)).where(F.col("place") <= positives).drop("place")
     near = stored(near, "positives")
     # A negative score is no share of itself, so such positives have no window.
-    least, most = F.expr(f"({percent[0]} * positive_score + 99) div 100"), F.expr(f"{percent[1]} * positive_score div 100")
+    least, most = F.expr(f"({percent[0]} * wide + 99) div 100"), F.expr(f"{percent[1]} * wide div 100")
     window = F.struct(F.col("positive_id").alias("id"), least.alias("least"), most.alias("most"))
-    windows = near.where("positive_score >= 0").groupBy("anchor_id").agg(F.collect_list(window).alias("windows"))
+    windows = near.where("positive_score >= 0").withColumn("wide", F.col("positive_score").cast("decimal(20, 0)")).groupBy("anchor_id").agg(F.collect_list(window).alias("windows"))
 
     asking = stored(anchors.join(windows.withColumnRenamed("anchor_id", "id"), "id"), "windows")
     far = against_all(asking, known, width, lambda tiles, own: best_negatives(tiles, own, negatives), ["anchor_id", "positive_id", "negative_id", "negative_score"])
