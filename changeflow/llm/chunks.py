@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from changeflow.llm.cutting import cut_digests, cut_out, joined_bytes
+from changeflow.llm.cutting import cut_digests, cut_out, joined_bytes, with_bases
 from changeflow.llm.shared import text_slices
 from changeflow.sources.tables import read_table
 
@@ -49,7 +49,7 @@ def borders(data: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def chunked(batches) -> Iterator[pa.RecordBatch]:
-    """(id, text) to one row for each chunk: the halves of its digest, id, start, stop, and whether the same
+    """(id, text, base) to one row for each chunk: the halves of its digest, id, start, stop, and whether the same
     batch holds it earlier. Such repeats are known and needn't be compared with other batches."""
     for batch in text_slices(batches):
         data, starts = joined_bytes(batch.column(1))
@@ -57,35 +57,40 @@ def chunked(batches) -> Iterator[pa.RecordBatch]:
             continue
         cuts = borders(data, starts)
         text = np.searchsorted(starts, cuts[:-1], side="right") - 1
-        ids, whole = batch.column(0).to_numpy(zero_copy_only=False), data.tobytes()
+        ids, bases, whole = batch.column(0).to_numpy(), batch.column(2).to_numpy(), data.tobytes()
         digests = np.frombuffer(b"".join([blake2b(whole[a:b], digest_size=16).digest() for a, b in zip(cuts.tolist(), cuts[1:].tolist())]), dtype="<i8").reshape(-1, 2)
-        start, stop = cuts[:-1] - starts[text], cuts[1:] - starts[text]
+        moved = bases[text] - starts[text]
+        start, stop = cuts[:-1] + moved, cuts[1:] + moved
         order = np.lexsort((start, ids[text], digests[:, 1], digests[:, 0]))
+        head = np.ones(len(order), dtype=bool)
+        head[1:] = (digests[order[1:]] != digests[order[:-1]]).any(axis=1)
+        earliest = order[np.flatnonzero(head)][np.cumsum(head) - 1]
         again = np.zeros(len(order), dtype=bool)
-        again[order[1:]] = (digests[order[1:]] == digests[order[:-1]]).all(axis=1)
+        again[order] = (ids[text][order] != ids[text][earliest]) | (start[order] != start[earliest])
         # Known repeats are dealt out by their place, lest a frequent chunk gathers in one task.
         first = np.where(again, start * 0x9E3779B1 + ids[text], digests[:, 0])
         yield pa.record_batch([pa.array(x) for x in (first, digests[:, 1], ids[text], start, stop, again)], names=["high", "low", "doc_id", "start", "stop", "again"])
 
 
 def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """doc_id, start and stop (in bytes) of every chunk that occurs earlier."""
-    texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    """doc_id, start and stop (in bytes, from ``base``) of every chunk that occurs earlier."""
+    texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"), "base")
     chunks = texts.mapInArrow(chunked, "high long, low long, doc_id long, start long, stop long, again boolean")
-    place = F.row_number().over(Window.partitionBy("high", "low", "again").orderBy("doc_id", "start"))
+    # Rows that repeat a document's id and text have the same place.
+    place = F.rank().over(Window.partitionBy("high", "low", "again").orderBy("doc_id", "start"))
     return chunks.withColumn("place", place).where("again or place > 1").select("doc_id", "start", "stop")
 
 
 def without_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``kept``, the text without passages that occur earlier, and what was cut.
+    """doc_id, text and ``kept``, the text without passages that occur earlier, and what was cut.
 
     Null and empty texts have nothing to remove; rows with a null ``doc_id`` are neither compared nor cut.
-    Of rows that repeat an id, all lose what any of them loses. Columns named cuts, n_bytes, n_removed and
-    kept are replaced."""
-    plain = docs.drop("cuts", "n_bytes", "n_removed", "kept", "cut_here")
-    return cut_out(plain, repeated_chunks(plain), PASSAGE_BYTES)
+    Rows that repeat an id with the same text are one document; those with another text stand behind it.
+    Other columns are not read."""
+    texts = with_bases(docs)
+    return cut_out(texts, repeated_chunks(texts), PASSAGE_BYTES)
 
 
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each of ``documents`` loses as a repeated passage."""
-    return cut_digests(without_repeated_chunks(read_table(spark, data_dir, "documents").select("doc_id", "text")))
+    return cut_digests(without_repeated_chunks(read_table(spark, data_dir, "documents")))

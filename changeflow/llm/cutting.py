@@ -59,6 +59,24 @@ def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.where(~likely).union(docs.where(likely).join(ids, "doc_id", "left_anti").select(docs.columns))
 
 
+def with_bases(docs: DataFrame) -> DataFrame:
+    """doc_id, text, ``base`` and ``other`` (the other columns) of ``docs``. If rows with one id have different
+    texts, these stand behind one another in the order of their bytes, each from its ``base``."""
+    columns = [F.col(c) for c in docs.columns if c not in ("doc_id", "text")] or [F.lit(None)]
+    rows = docs.select("doc_id", "text", F.struct(*columns).alias("other"), F.lit(0).cast("long").alias("base"))
+    repeated = stored(rows.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return rows
+    likely = F.col("doc_id").isNotNull() & maybe_among(repeated)(F.coalesce("doc_id", F.lit(0)))
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    several = rows.where(likely).withColumn("digest", F.sha2(text.cast("binary"), 256))
+    sizes = several.groupBy("doc_id", "digest").agg(F.max(F.octet_length(text)).cast("long").alias("size"))
+    before = Window.partitionBy("doc_id").orderBy("digest").rowsBetween(Window.unboundedPreceding, -1)
+    bases = sizes.select("doc_id", "digest", F.coalesce(F.sum("size").over(before), F.lit(0)).alias("base"))
+    based = several.drop("base").join(bases, ["doc_id", "digest"]).select(rows.columns)
+    return rows.where(~likely).union(based)
+
+
 def merged_spans(spans: DataFrame, at_least: int = 1) -> DataFrame:
     """doc_id and its sorted, disjoint ``cuts`` (start, stop) from spans that may touch or overlap; runs
     shorter than ``at_least`` are left out."""
@@ -70,7 +88,8 @@ def merged_spans(spans: DataFrame, at_least: int = 1) -> DataFrame:
 
 
 def cut_out(docs: DataFrame, spans: DataFrame, at_least: int = 1) -> DataFrame:
-    """``docs`` with the columns cuts, n_bytes, n_removed and kept: the text without the bytes in ``spans``.
+    """The rows of ``with_bases`` with the columns cuts, n_bytes, n_removed and kept: the text without the
+    bytes in ``spans``.
 
     A null text counts as empty; rows with a null ``doc_id`` keep their text. ``kept`` may hold parts of
     characters where a cut goes through one."""
@@ -81,6 +100,10 @@ def cut_out(docs: DataFrame, spans: DataFrame, at_least: int = 1) -> DataFrame:
     both = marked.where("cut_here").join(cuts, "doc_id", "left").select(*docs.columns, "cuts")
     both = both.unionByName(marked.where("not cut_here").select(*docs.columns, none.alias("cuts")))
     data = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
+    # A document's cuts may go on in another text with its id.
+    end = F.col("base") + F.length(data)
+    own = F.transform("cuts", lambda x: F.struct((F.greatest(x["start"], "base") - F.col("base")).alias("start"), (F.least(x["stop"], end) - F.col("base")).alias("stop")))
+    both = both.withColumn("cuts", F.filter(own, lambda x: x["start"] < x["stop"]))
     after = lambda i: F.when(i == 0, F.lit(0)).otherwise(F.get("cuts", i - 1)["stop"]).cast("int")
     until = lambda i: F.coalesce(F.get("cuts", i)["start"], F.length(data)).cast("int")
     pieces = F.transform(F.sequence(F.lit(0), F.size("cuts")), lambda i: F.substring(data, after(i) + 1, until(i) - after(i)).cast("string"))
@@ -89,6 +112,7 @@ def cut_out(docs: DataFrame, spans: DataFrame, at_least: int = 1) -> DataFrame:
         .withColumn("n_bytes", F.length(data).cast("long"))
         .withColumn("n_removed", F.aggregate("cuts", F.lit(0).cast("long"), lambda total, x: total + x["stop"] - x["start"]))
         .withColumn("kept", F.when(F.size("cuts") == 0, data.cast("string")).otherwise(F.array_join(pieces, "")))
+        .drop("base")
     )
 
 

@@ -23,12 +23,13 @@ from changeflow.llm.shared import short_batches, text_slices
 from changeflow.llm.toxicity import learned_from
 from changeflow.sources.tables import read_table
 
-LETTERS = re.compile(r"[^\W\d_]+")
+# Numbers that aren't decimal digits, such as fractions, also count as word characters.
+NUMBERS = "".join(c for c in map(chr, range(0x20000)) if c.isalnum() and not c.isalpha())
+LETTERS = re.compile(rf"[^\W\d_{NUMBERS}]+")
 ORDER = 5
 DISCOUNT = 0.75
-# Documents to learn a language from, and languages, at most.
+# Documents to learn a language from, at most.
 LANGUAGE_DOCUMENTS = 2000
-LANGUAGES = 200
 # A text is rejected if its cost is so far on the way from its language's mean to that of random letters, or
 # to twice the mean if that is further; shorter texts never are.
 REJECTED_SHARE = 0.7
@@ -83,8 +84,9 @@ def fit_letters(grams: dict[str, int]) -> LetterModel:
         levels.append(counts)
         shorter: Counter = Counter()
         for gram, n in counts.items():
-            # Before a word's first letters there is only padding, so these keep their counts.
-            shorter[gram[1:]] += n if gram[0] == " " else 1
+            # A shorter n-gram counts the characters that come before it. Where it starts with padding, only
+            # padding does, and it keeps its count.
+            shorter[gram[1:]] += n if length > 2 and gram[1] == " " else 1
         counts = shorter
     letters = len(levels[-1]) + 1
     floor = np.log(1 / letters / 100)
@@ -252,12 +254,12 @@ def random_cost(model: LetterModel, grams: dict[str, int]) -> float:
 
 
 def fit(docs: DataFrame) -> LanguageModel:
-    """Learn from ``docs`` (doc_id, text, lang): the ``LANGUAGES`` most frequent languages, and of each about
+    """Learn from ``docs`` (doc_id, text, lang): all languages, and of each about
     ``LANGUAGE_DOCUMENTS`` documents, picked by a hash of their id. Null languages and texts are left out."""
     short_batches(docs.sparkSession)
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    sizes = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES)
-    shares = F.broadcast(sizes.select("lang", (LANGUAGE_DOCUMENTS / F.col("count")).alias("share")))
+    sizes = known.groupBy("lang").count()
+    shares = sizes.select("lang", (LANGUAGE_DOCUMENTS / F.col("count")).alias("share"))
     sample = known.join(shares, "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < F.col("share") * (1 << 20))
     rows = sample.select("text", "lang").mapInArrow(count_grams, "lang string, gram string, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     grams: dict[str, dict[str, int]] = {}

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from changeflow.llm.cutting import cut_digests, cut_out, joined_bytes, maybe_among
+from changeflow.llm.cutting import cut_digests, cut_out, joined_bytes, maybe_among, with_bases
 from changeflow.llm.shared import short_batches, stored, text_slices
 from changeflow.sources.tables import read_table
 
@@ -86,7 +86,7 @@ def named_tokens(batches) -> Iterator[pa.RecordBatch]:
 
 
 def token_runs(batches) -> Iterator[pa.RecordBatch]:
-    """(id, text, repeated tokens) to the text of the runs of those tokens."""
+    """(id, text, repeated tokens, base) to the text of the runs of those tokens."""
     for batch in text_slices(batches):
         data, starts = joined_bytes(batch.column(1))
         names, text, first, stop = runs(data, starts)
@@ -96,15 +96,15 @@ def token_runs(batches) -> Iterator[pa.RecordBatch]:
         wanted = tokens.flatten().to_numpy().view(np.uint64) + owner.astype(np.uint64) * np.uint64(MULTIPLIER)
         kept = np.isin(names.view(np.uint64) + text.astype(np.uint64) * np.uint64(MULTIPLIER), wanted)
         names, text, first, stop = names[kept], text[kept], first[kept], stop[kept]
-        whole, ids = data.tobytes(), batch.column(0).to_numpy()
+        whole, ids, moved = data.tobytes(), batch.column(0).to_numpy(), batch.column(3).to_numpy() - starts[:-1]
         cut = [whole[a:b] for a, b in zip(first.tolist(), (stop + LENGTH - 1).tolist())]
-        yield pa.record_batch([pa.array(names), pa.array(ids[text]), pa.array(first - starts[text]), pa.array(cut, pa.binary())], names=["token", "doc_id", "start", "run"])
+        yield pa.record_batch([pa.array(names), pa.array(ids[text]), pa.array(first + moved[text]), pa.array(cut, pa.binary())], names=["token", "doc_id", "start", "run"])
 
 
-def sorted_repeats(data: np.ndarray, places: np.ndarray, groups: np.ndarray) -> np.ndarray:
+def first_equals(data: np.ndarray, places: np.ndarray, groups: np.ndarray) -> np.ndarray:
     """Multikey sorting of the strings at ``places``: by group, then eight bytes at a time, going on only
-    with strings that are still equal to another. Returns whether each string has an equal one before it
-    in the given order."""
+    with strings that are still equal to another. Returns the position of the first string that is equal to
+    each, in the given order."""
     padded = np.concatenate([data, np.zeros(8, dtype=np.uint8)])
     words = np.ndarray(len(data) + 1, dtype=">u8", buffer=padded, strides=(1,))
     equal, left = groups.astype(np.int64), np.arange(len(places))
@@ -118,9 +118,11 @@ def sorted_repeats(data: np.ndarray, places: np.ndarray, groups: np.ndarray) ->
         equal, left = np.cumsum(new[:-1])[several], left[several]
         if not len(left):
             break
-    later = np.zeros(len(places), dtype=bool)
-    later[left[1:]] = equal[1:] == equal[:-1]
-    return later
+    first = np.arange(len(places))
+    if len(left):
+        head = np.diff(equal, prepend=-1) != 0
+        first[left] = left[np.flatnonzero(head)][np.cumsum(head) - 1]
+    return first
 
 
 def compared_runs(batches) -> Iterator[pa.RecordBatch]:
@@ -138,14 +140,15 @@ def compared_piece(piece: pa.RecordBatch) -> pa.RecordBatch:
     token, doc, start = (piece.column(i).to_numpy() for i in range(3))
     data, starts = joined_bytes(piece.column(3))
     coded = piece.column(3).dictionary_encode().indices.to_numpy()
-    _, first = np.unique(coded, return_index=True)
-    copy = np.ones(len(coded), dtype=bool)
-    copy[first] = False
+    _, first, group = np.unique(coded, return_index=True, return_inverse=True)
+    # Rows that repeat a document have the same places and are no copies of one another.
+    copy = (doc != doc[first][group]) | (start != start[first][group])
     # All strings of a run that is a copy of an earlier one occur earlier; only the others are sorted.
     count = np.where(copy, 0, np.diff(starts) - LENGTH + 1)
     row = np.repeat(np.arange(len(count)), count)
     inside = np.arange(len(row)) - np.repeat(np.cumsum(count) - count, count)
-    later = sorted_repeats(data, starts[row] + inside, np.cumsum(np.diff(token, prepend=token[0]) != 0)[row])
+    equal = first_equals(data, starts[row] + inside, np.cumsum(np.diff(token, prepend=token[0]) != 0)[row])
+    later = (doc[row] != doc[row][equal]) | ((start[row] + inside) != (start[row] + inside)[equal])
     open_ = ~later & ((token[row] == token[0]) | (token[row] == token[-1]))
     # Neighbouring repeats make one span.
     edge = np.flatnonzero(np.diff(np.concatenate([[False], later, [False]]).astype(np.int8)))
@@ -162,42 +165,42 @@ def compared_piece(piece: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def repeated_strings(docs: DataFrame) -> DataFrame:
-    """doc_id, start and stop of spans that together cover every string of ``LENGTH`` bytes that also starts
+    """doc_id, start and stop (in bytes, from ``base``) of spans that together cover every string of ``LENGTH`` bytes that also starts
     earlier: in a document with a smaller id, or before it in the same document."""
     short_batches(docs.sparkSession)
-    texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    tokens = texts.mapInArrow(named_tokens, "token long, doc_id long")
+    texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"), "base")
+    tokens = texts.select("doc_id", "text").mapInArrow(named_tokens, "token long, doc_id long")
     again = tokens.withColumn("n", F.count("*").over(Window.partitionBy("token"))).where("n > 1")
     again = stored(again.groupBy("doc_id").agg(F.collect_set("token").alias("tokens")), "repeated-tokens")
     likely = texts.where(maybe_among(again.select("doc_id"))(F.col("doc_id")))
-    cut = likely.join(again, "doc_id").select("doc_id", "text", "tokens").mapInArrow(token_runs, "token long, doc_id long, start long, run binary")
+    cut = likely.join(again, "doc_id").select("doc_id", "text", "tokens", "base").mapInArrow(token_runs, "token long, doc_id long, start long, run binary")
     order = ["token", "doc_id", "start"]
     buckets = stored(cut, "token-runs").repartitionByRange(*order).sortWithinPartitions(*order)
     found = stored(buckets.mapInArrow(compared_runs, "doc_id long, start long, stop long, string binary"), "repeated-strings")
-    across = F.row_number().over(Window.partitionBy("string").orderBy("doc_id", "start"))
+    across = F.rank().over(Window.partitionBy("string").orderBy("doc_id", "start"))
     shared = found.where("string is not null").withColumn("place", across).where("place > 1")
     return found.where("string is null").select("doc_id", "start", "stop").union(shared.select("doc_id", "start", "stop"))
 
 
 def without_repeated_strings(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``kept``, the text without the bytes that ``repeated_strings`` covers, and what was cut.
+    """doc_id, text, ``kept``, the text without the bytes that ``repeated_strings`` covers, what was cut, and
+    ``other``, a struct of the other columns.
 
     Null and empty texts have nothing to remove; rows with a null ``doc_id`` are neither compared nor cut.
-    Of rows that repeat an id, all lose what any of them loses. Columns named cuts, n_bytes, n_removed and
-    kept are replaced."""
-    plain = docs.drop("cuts", "n_bytes", "n_removed", "kept", "cut_here")
-    return cut_out(plain, repeated_strings(plain))
+    Rows that repeat an id with the same text are one document; those with another text stand behind it."""
+    texts = with_bases(docs)
+    return cut_out(texts, repeated_strings(texts))
 
 
 def with_first_strings(docs: DataFrame) -> DataFrame:
     """``docs`` with repeated strings taken out of ``text``, and characters that a cut went through with them;
-    ``n_chars``, if there is one, becomes the new length. Null texts stay null."""
-    cut = without_repeated_strings(docs)
+    ``n_chars``, if there is one, becomes the new length. Null texts and other columns stay as they are."""
     text = F.when(F.size("cuts") == 0, F.col("text")).otherwise(F.replace(F.make_valid_utf8("kept"), F.lit("\ufffd"), F.lit("")))
-    changed = cut.withColumn("text", text)
+    cut = without_repeated_strings(docs).withColumn("text", text)
+    changed = {"doc_id": F.col("doc_id"), "text": F.col("text")}
     if "n_chars" in docs.columns:
-        changed = changed.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return changed.select(docs.columns)
+        changed["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return cut.select([changed.get(c, F.col("other")[c]).alias(c) for c in docs.columns])
 
 
 def documents_without_repeated_strings(spark: SparkSession, data_dir: str) -> DataFrame:

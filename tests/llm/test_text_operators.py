@@ -5,7 +5,7 @@ import os
 import random
 import re
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -79,6 +79,21 @@ def test_repeated_strings_equal_a_full_search(docs, rows, empty):
     assert suffixes.without_repeated_strings(empty).count() == 0
 
 
+def test_repeated_rows_keep_their_text(spark):
+    one, two, passage = prose(30, 60), prose(31, 60), prose(32, 60)
+    rows = [(1, one), (1, one), (2, two + passage), (2, passage + two[:90]), (3, "new " + one), (3, "new " + one), (4, passage)]
+    docs = spark.createDataFrame([(i, t, "a", 1, "b", len(t)) for i, t in rows], "doc_id long, text string, cuts string, kept int, cut_here string, n_chars int").repartition(4)
+    left = suffixes.with_first_strings(docs).collect()
+    # One of the two texts with id 2 comes first and is whole; only the other one loses the passage.
+    assert sorted((r.doc_id, r.text) for r in left if r.doc_id != 2) == [(1, one), (1, one), (3, "new "), (3, "new "), (4, "")]
+    second = sorted(r.text for r in left if r.doc_id == 2)
+    assert second in (sorted([two + passage, two[:90]]), sorted([two, passage + two[:90]]))
+    assert all((r.cuts, r.kept, r.cut_here, r.n_chars) == ("a", 1, "b", len(r.text)) for r in left)
+    found = chunks.without_repeated_chunks(docs).collect()
+    assert all(r.n_removed == 0 for r in found if r.doc_id == 1) and all(r.n_removed > 100 for r in found if r.doc_id in (3, 4))
+    assert sum(r.n_removed == 0 for r in found if r.doc_id == 2) == 1
+
+
 def test_texts_stay_readable_after_cuts(docs):
     changed = suffixes.with_first_strings(docs)
     assert changed.columns == docs.columns and changed.count() == docs.count()
@@ -182,6 +197,61 @@ def test_pieces_equal_the_sentencepiece_library(spark, docs, rows, empty):
     assert pieces.round_trip(empty, model).count() == 0
 
 
+def plain_kneser_ney(words, context, letter):
+    """Interpolated Kneser-Ney probability by its definition: n-grams that start before the word count as
+    often as they occur, others by the different characters before them."""
+    n, grams = languages.ORDER, Counter()
+    for word, times in words.items():
+        padded = " " * (n - 1) + word + " "
+        for i in range(len(word) + 1):
+            grams[padded[i : i + n]] += times
+
+    def counts(length):
+        found = defaultdict(set)
+        for gram in grams:
+            found[gram[n - length :]].add(gram[: n - length][-1:])
+        whole = Counter()
+        for gram, times in grams.items():
+            whole[gram[n - length :]] += times
+        return {g: whole[g] if length == n or (length > 1 and g[0] == " ") else len(found[g]) for g in found}
+
+    def probability(context, length):
+        own = counts(length)
+        same = {g: c for g, c in own.items() if g[:-1] == context}
+        shorter = probability(context[1:], length - 1) if length > 1 else 1 / (len(counts(1)) + 1)
+        if not same:
+            return shorter
+        total = sum(same.values())
+        return max(same.get(context + letter, 0) - languages.DISCOUNT, 0) / total + languages.DISCOUNT * len(same) / total * shorter
+
+    return probability(context, n)
+
+
+def test_letter_models_are_kneser_ney():
+    import numpy as np
+
+    words = Counter({"ab": 1000, "cb": 1, "db": 1, "abacus": 3, "bad": 5})
+    grams = Counter()
+    for word, times in words.items():
+        padded = " " * (languages.ORDER - 1) + word + " "
+        for i in range(len(word) + 1):
+            grams[padded[i : i + languages.ORDER]] += times
+    model = languages.fit_letters(grams)
+    for word in ("ab", "bad", "cab", "dacus"):
+        cost = languages.word_costs([word], np.array([len(word) + 1]), [model])[0, 0]
+        padded = " " * (languages.ORDER - 1) + word + " "
+        expected = sum(np.log(plain_kneser_ney(words, padded[i : i + languages.ORDER - 1], padded[i + languages.ORDER - 1])) for i in range(len(word) + 1))
+        assert cost == pytest.approx(expected)
+    for context in ("    ", "   a", "xxab"):
+        assert 1 - 1 / 7 < sum(plain_kneser_ney(words, context, x) for x in "abcdus ") < 1
+
+
+def test_numbers_are_no_letters(spark):
+    model = languages.fit(spark.createDataFrame([(i, "some words", "aa") for i in range(9)], "doc_id long, text string, lang string"))
+    odd = spark.createDataFrame([(1, "½ ² Ⅷ ① 12 _"), (2, "Ⅷword")], "doc_id long, text string")
+    assert [r.lang_pred for r in languages.identify(odd, model).orderBy("doc_id").collect()] == ["und", "aa"]
+
+
 def test_languages(spark, docs, empty):
     def sample(lang, letters, n):
         rng = random.Random(lang)
