@@ -9,8 +9,9 @@ their occurrences. It is built from the windows of up to ``LONGEST`` words that
    weights grow, and the states that it leaves are finished. States at a partition's edge are summed last.
 3. A phrase's two parts are looked up in the same counts, by a join on their words.
 
-A window is cut before the first pair of words that can't be part of a frequent phrase. Such pairs are
-told by hashed counts beforehand; a collision lets a pair through, but loses none.
+A window is cut before the first word that can't continue a frequent phrase, because the last two or three
+words occur too seldom. This is told by hashed counts beforehand; a collision lets words through, but loses
+none.
 """
 
 from __future__ import annotations
@@ -71,7 +72,7 @@ def word_hashes(words: pa.StringArray) -> np.ndarray:
 
 
 class Reader:
-    """Turns (lang, text) into words and hashes of each word and of each pair of neighbours."""
+    """Turns (lang, text) into words and hashes of each word, and of two and three words in a row."""
 
     def __init__(self, batch: pa.RecordBatch):
         langs = batch.column(0).dictionary_encode()
@@ -82,7 +83,10 @@ class Reader:
             tongue = word_hashes(pc.binary_join_element_wise(self.langs, "", "/"))[self.lang]
             own = word_hashes(self.words)[self.ids]
             self.word = mixed(own + tongue)
-            self.pair = mixed(own[:-1] * np.uint64(3) + own[1:] * np.uint64(5) + tongue[:-1])[self.followed[:-1]]
+            pair = mixed(own[:-1] * np.uint64(3) + own[1:] * np.uint64(5) + tongue[:-1])
+            self.twice = np.append(self.followed[:-1] & self.followed[1:], False)
+            self.pair = pair[self.followed[:-1]]
+            self.triple = mixed(pair[:-1] * np.uint64(3) + own[2:] * np.uint64(7))[self.twice[:-2]] if len(own) > 2 else own[:0]
 
 
 def added_up(packed: np.ndarray, bits: int, most: int) -> np.ndarray:
@@ -95,7 +99,7 @@ def added_up(packed: np.ndarray, bits: int, most: int) -> np.ndarray:
 
 
 def hashed_counts(batches, least: int) -> Iterator[pa.RecordBatch]:
-    """(lang, text) to the counts of hashed words and pairs, each as one number."""
+    """(lang, text) to the counts of hashed words, pairs and triples, each with its hash in one number."""
     bits = least.bit_length()
     held, size = [], 0
 
@@ -106,7 +110,7 @@ def hashed_counts(batches, least: int) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         reader = Reader(batch)
         if len(reader.ids):
-            keys = np.concatenate([reader.word, reader.pair])
+            keys = np.concatenate([reader.word, reader.pair, reader.triple])
             held.append(added_up((keys >> np.uint64(bits) << np.uint64(bits)) | np.uint64(1), bits, least))
             size += len(held[-1])
         if size > HELD_COUNTS:
@@ -145,12 +149,12 @@ def counted_windows(batches, frequent: np.ndarray, least: int) -> Iterator[pa.Re
         count = len(reader.ids)
         if not count:
             continue
-        goes_on = reader.followed.copy()
-        goes_on[reader.followed] = maybe(reader.pair)
+        pair, triple = reader.followed.copy(), reader.twice.copy()
+        pair[reader.followed], triple[reader.twice] = maybe(reader.pair), maybe(reader.triple)
         at = np.flatnonzero(maybe(reader.word))
         columns, open_ = [reader.ids[at]], np.ones(len(at), dtype=bool)
         for i in range(1, LONGEST):
-            open_ &= goes_on[np.minimum(at + i - 1, count - 1)]
+            open_ &= pair[at] if i == 1 else triple[np.minimum(at + i - 2, count - 1)]
             columns.append(np.where(open_, reader.ids[np.minimum(at + i, count - 1)], -1))
         codes = pa.table([reader.lang[at], *columns], names=["lang", *NAMES]).group_by(["lang", *NAMES], use_threads=False).aggregate([([], "count_all")])
         spelled = [pc.take(reader.langs, codes["lang"])]

@@ -23,9 +23,7 @@ from changeflow.llm.shared import short_batches, text_slices
 from changeflow.llm.toxicity import learned_from
 from changeflow.sources.tables import read_table
 
-# Numbers that aren't decimal digits, such as fractions, also count as word characters.
-NUMBERS = "".join(c for c in map(chr, range(0x20000)) if c.isalnum() and not c.isalpha())
-LETTERS = re.compile(rf"[^\W\d_{NUMBERS}]+")
+LETTERS = re.compile(r"[^\W\d_]+")
 ORDER = 5
 DISCOUNT = 0.75
 # Documents to learn a language from, at most.
@@ -114,18 +112,24 @@ def sorted_table(values: dict[str, float], length: int) -> tuple[np.ndarray, np.
     return hashes[order], np.log(np.array(list(values.values())))[order]
 
 
+def only_letters(word: str) -> str:
+    """``word`` without fractions, Roman numerals and other numbers that count as word characters."""
+    return word if word.isalpha() else "".join(c for c in word if c.isalpha())
+
+
 def score_texts(texts: list[str | None], models: list[LetterModel]) -> tuple[np.ndarray, np.ndarray]:
     """Log-probability of each text by each model, and each text's characters; every different word is
     scored once."""
     index: dict[str, int] = {}
     coded = [[index.setdefault(w, len(index)) for w in LETTERS.findall((t or "").lower())] for t in texts]
-    sizes = np.fromiter((len(w) + 1 for w in index), dtype=np.int64, count=len(index))
+    different = [only_letters(w) for w in index]
+    sizes = np.fromiter((len(w) + 1 for w in different), dtype=np.int64, count=len(different))
     totals, characters = np.zeros((len(texts), len(models))), np.zeros(len(texts))
-    different = list(index)
     own = np.empty((len(different), len(models)))
     for start in range(0, len(different), SCORED_WORDS):
         part = slice(start, start + SCORED_WORDS)
         own[part] = word_costs(different[part], sizes[part], models)
+    own[sizes == 1] = sizes[sizes == 1] = 0
     for i, words in enumerate(coded):
         if words:
             totals[i] = own[words].sum(axis=0)
@@ -174,8 +178,9 @@ def count_grams(batches) -> Iterator[pa.RecordBatch]:
         for lang, counts in words.items():
             grams: Counter = Counter()
             for word, n in counts.items():
-                padded = " " * (ORDER - 1) + word + " "
-                for i in range(len(word) + 1):
+                word = only_letters(word)
+                padded = " " * (ORDER - 1) + word + " " if word else ""
+                for i in range(len(word) + 1 if word else 0):
                     grams[padded[i : i + ORDER]] += n
             yield pa.record_batch(
                 [pa.array([lang] * len(grams), pa.string()), pa.array(list(grams), pa.string()), pa.array(list(grams.values()), pa.int64())],
@@ -259,7 +264,8 @@ def fit(docs: DataFrame) -> LanguageModel:
     short_batches(docs.sparkSession)
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     sizes = known.groupBy("lang").count()
-    shares = sizes.select("lang", (LANGUAGE_DOCUMENTS / F.col("count")).alias("share"))
+    # One row for each language.
+    shares = F.broadcast(sizes.select("lang", (LANGUAGE_DOCUMENTS / F.col("count")).alias("share")))
     sample = known.join(shares, "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < F.col("share") * (1 << 20))
     rows = sample.select("text", "lang").mapInArrow(count_grams, "lang string, gram string, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     grams: dict[str, dict[str, int]] = {}
