@@ -1,7 +1,7 @@
 """Ingest tests: stream equals batch, crash-and-restart keeps each record once, replayed
 batch writes add nothing, incremental state merges equal a full recomputation."""
 
-import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
@@ -68,14 +68,56 @@ def test_history_dedup_keeps_one_row_per_record(spark, data_root):
     assert table.count() == history.select("kafka_topic", "kafka_partition", "kafka_offset").distinct().count()
 
 
-def test_caps_below_the_partition_count_hold(spark, tmp_path):
-    from changeflow.streaming import ingest
-
-    assert ingest.stream_id("/a/checkpoint/") == ingest.stream_id("/a/checkpoint") != ingest.stream_id("/b/checkpoint")
-    log = spark.range(100).selectExpr(
-        "cast(null as binary) key", "cast(null as binary) value", "'t' topic", "cast(id % 10 as int) partition", "id div 10 offset",
+def small_log(spark, rows):
+    return spark.createDataFrame(rows, "topic string, partition int, offset long").selectExpr(
+        "cast(null as binary) key", "cast(null as binary) value", "topic", "partition", "offset",
         "timestamp'2026-05-04' timestamp", "0 timestampType", "cast(array() as array<struct<key:string,value:binary>>) headers",
     )
-    segments = ingest.stage_segments(spark, log, f"{tmp_path}/staged", cap=4)
-    sizes = [r["count"] for r in spark.read.parquet(f"{tmp_path}/staged").groupBy("segment").count().collect()]
-    assert max(sizes) <= 4 and sum(sizes) == 100 and segments == 30
+
+
+def test_budget_is_shared_by_backlog_and_none_starves():
+    from changeflow.sources.offset_ranges import shared_budget
+
+    assert shared_budget([900, 90, 10, 0], 100, 0) == [89, 10, 1, 0]
+    assert shared_budget([3, 2], 100, 5) == [3, 2] and shared_budget([], 10, 0) == [] and shared_budget([0, 0], 10, 3) == [0, 0]
+    rng = random.Random(1)
+    for _ in range(300):
+        left, cap = [rng.choice([0, 1, 5, 1000]) for _ in range(rng.randrange(1, 12))], rng.randrange(1, 20)
+        waited = [0] * len(left)
+        for turn in range(10_000):
+            given = shared_budget(left, cap, turn)
+            assert sum(given) == min(cap, sum(left)) and all(0 <= g <= n for g, n in zip(given, left))
+            waited = [0 if g or not n else w + 1 for g, n, w in zip(given, left, waited)]
+            assert max(waited) <= len(left)
+            left = [n - g for n, g in zip(left, given)]
+            if not any(left):
+                break
+        assert not any(left)
+
+
+def test_batches_decode_in_several_tasks_and_hold_the_cap(spark, tmp_path):
+    from changeflow.streaming import ingest
+
+    small_log(spark, [("t", i % 10, i // 10 + 5) for i in range(100)] + [("t", 0, 5)]).repartition(6).write.parquet(f"{tmp_path}/log")
+    log, seen = spark.read.option("maxPartitionBytes", 1).parquet(f"{tmp_path}/log"), []
+    ranges = ingest.offset_range_stream(spark, log, 4, f"{tmp_path}/checkpoint")
+    query = ingest.start_ranges(ranges, log, lambda batch, i: seen.append([(r.partition, r.offset) for r in batch.collect()]), f"{tmp_path}/checkpoint")
+    query.processAllAvailable()
+    query.stop()
+    assert max(map(len, seen)) == 4 and len(seen) == 25
+    assert sorted(x for batch in seen for x in batch) == sorted((i % 10, i // 10 + 5) for i in range(100))
+
+
+def test_a_new_process_goes_on_and_expired_offsets_are_skipped(spark, tmp_path):
+    """Both runs are prepared from scratch, as two processes would; the log grows and loses its start between them."""
+    from changeflow.plans import storage
+    from changeflow.streaming import ingest
+
+    root, offsets = f"{tmp_path}/ingest", lambda: sorted(r.kafka_offset for r in storage.read_change_table(spark, run.table).collect())
+    run = ingest.prepare_ingest(spark, small_log(spark, [("t", 0, i) for i in range(10, 40)]), root, cap=12, starting={"t": {"0": 15}})
+    run.drain()
+    assert offsets() == list(range(15, 40))
+    run = ingest.prepare_ingest(spark, small_log(spark, [("t", 0, i) for i in range(45, 60)] + [("new", 3, 7)]), root, cap=12)
+    run.drain()
+    assert offsets() == sorted([*range(15, 40), *range(45, 60), 7])
+    assert len(spark.read.parquet(run.sink.ledger_path).select("write_batch").distinct().collect()) == 5
