@@ -35,7 +35,7 @@ LEAST = 100
 REPORTED = 2000
 HASH_PLACES = 4096
 HELD_COUNTS = 1 << 21
-HELD_WINDOWS = 200_000
+HELD_WINDOWS = 1 << 20
 PARTITION_TEXT = 16 << 20
 
 BLANKS = np.isin(np.arange(256), [0x20, 0x09])
