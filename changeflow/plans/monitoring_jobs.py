@@ -67,6 +67,18 @@ def exporter_ledger_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.exporter_ledger_reconcile(_samples(spark, data_dir), read_table(spark, data_dir, "offset_commits"))
 
 
+def offset_samples_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exporter samples condensed to one row per series and hour, so that old samples can be dropped."""
+    configure(spark)
+    return M.hourly_summaries(read_table(spark, data_dir, "offset_samples"))
+
+
+def consumer_stalls(spark: SparkSession, data_dir: str, least_s: int = 120) -> DataFrame:
+    """Periods in which a group had lag on a partition but committed nothing."""
+    configure(spark)
+    return M.consumer_stalls(read_table(spark, data_dir, "offset_samples"), least_s)
+
+
 # Expected-result SQL (DuckDB, tables registered as views under their names) stating what the jobs
 # above return, used by the tests.
 GROUP_LAG_SQL = """
@@ -103,3 +115,26 @@ SELECT metric, consumer_group, topic, "partition", prev AS gap_after, sample_ts
        CAST(round(gap / 30) - 1 AS BIGINT) AS missed
 FROM g WHERE gap > 45
 """
+
+OFFSET_SAMPLES_HOURLY_SQL = """
+WITH s AS (SELECT metric, consumer_group, topic, "partition", sample_ts, max(value) AS value FROM offset_samples GROUP BY ALL),
+p AS (SELECT *, lag(value) OVER (PARTITION BY metric, consumer_group, topic, "partition" ORDER BY sample_ts) AS prev FROM s)
+SELECT metric, consumer_group, topic, "partition", date_trunc('hour', sample_ts) AS hour, count(*) AS samples,
+       arg_min(value, sample_ts) AS first_value, arg_max(value, sample_ts) AS last_value,
+       min(value) AS min_value, max(value) AS max_value,
+       CASE WHEN metric <> 'lag' THEN CAST(sum(CASE WHEN prev IS NULL THEN 0 WHEN value < prev THEN value ELSE value - prev END) AS BIGINT) END AS increase,
+       CASE WHEN metric <> 'lag' THEN count(*) FILTER (WHERE value < prev) END AS resets
+FROM p GROUP BY 1, 2, 3, 4, 5
+"""
+
+CONSUMER_STALLS_SQL = """
+WITH s AS (SELECT consumer_group AS g, topic AS t, "partition" AS p, sample_ts AS ts,
+                  max(value) FILTER (WHERE metric = 'committed_offset') AS c, max(value) FILTER (WHERE metric = 'lag') AS l
+           FROM offset_samples GROUP BY ALL HAVING c IS NOT NULL AND l IS NOT NULL),
+n AS (SELECT *, coalesce(l > 0 AND lag(l) OVER w > 0 AND c = lag(c) OVER w, false) AS goes_on, max(ts) OVER (PARTITION BY g, t, p) AS series_end
+      FROM s WINDOW w AS (PARTITION BY g, t, p ORDER BY ts)),
+r AS (SELECT *, count(*) FILTER (WHERE NOT goes_on) OVER (PARTITION BY g, t, p ORDER BY ts) AS run FROM n)
+SELECT g AS consumer_group, t AS topic, p AS "partition", min(ts) AS stalled_from, max(ts) AS stalled_until, any_value(c) AS committed,
+       arg_min(l, ts) AS lag_from, arg_max(l, ts) AS lag_until, max(ts) = any_value(series_end) AS ongoing
+FROM r GROUP BY g, t, p, run HAVING min(l) > 0 AND epoch_us(max(ts)) - epoch_us(min(ts)) >= 120000000
+"""

@@ -217,3 +217,49 @@ def test_dashboard_has_every_sample_time_of_group_or_topic(spark):
         (None, 40, 1.0, 60.0, 30.0, 0),
         (None, None, 1.0, 60.0, 30.0, None),
     ]
+
+
+def test_hourly_summaries_add_up_to_the_whole_series(spark):
+    rnd = random.Random(3)
+    t0 = dt.datetime(2026, 5, 1, 22, 59, 30, tzinfo=UTC)
+    times = sorted(rnd.sample(range(0, 4 * 3600, 30), 200))
+    values, v = [], 50
+    for _ in times:
+        v = rnd.randint(0, 5) if rnd.random() < 0.05 else v + rnd.randint(0, 9)
+        values.append(v)
+    rows = [(t0 + dt.timedelta(seconds=s), "end_offset", None, "t", 0, v) for s, v in zip(times, values)]
+    samples = spark.createDataFrame(rows + rows[:9], "sample_ts timestamp, metric string, consumer_group string, topic string, partition int, value bigint")
+    hours = M.hourly_summaries(samples)
+    gained = sum(b - a if b >= a else b for a, b in zip(values, values[1:]))
+    drops = sum(b < a for a, b in zip(values, values[1:]))
+    total = hours.agg(F.sum("samples"), F.sum("increase"), F.sum("resets")).first()
+    assert tuple(total) == (200, gained, drops)
+    days = M.merge_summaries(hours, "day").orderBy("hour").collect()
+    assert len(days) == 2 and sum(r.increase for r in days) == gained
+    assert (days[0].first_value, days[-1].last_value) == (values[0], values[-1])
+
+
+def test_rates_match_a_plain_scan_across_hours(spark):
+    rnd = random.Random(5)
+    t0 = dt.datetime(2026, 5, 1, 23, 50, tzinfo=UTC)
+    rows = []
+    for part in range(3):
+        v = 0
+        for s in range(part, 3 * 3600, 30):
+            v = 0 if rnd.random() < 0.02 else v + rnd.randint(0, 50)
+            if rnd.random() < 0.6:
+                rows.append((t0 + dt.timedelta(seconds=s), "committed_offset", "g", "t", part, v))
+    samples = spark.createDataFrame(rows, "sample_ts timestamp, metric string, consumer_group string, topic string, partition int, value bigint")
+
+    def rate(at):
+        rates = []
+        for part in range(3):
+            near = sorted((r[0], r[5]) for r in rows if r[4] == part and at - dt.timedelta(seconds=120) < r[0] <= at)
+            if len(near) > 1:
+                rise = sum(b[1] - a[1] if b[1] >= a[1] else b[1] for a, b in zip(near, near[1:]))
+                rates.append(rise / (near[-1][0] - near[0][0]).total_seconds())
+        return sum(rates) if rates else None
+
+    got = M.commit_rate(samples, "g").select(F.unix_seconds("sample_ts"), "per_second").collect()
+    want = {int(r[0].timestamp()): rate(r[0]) for r in rows}
+    assert {k: None if v is None else round(v, 6) for k, v in got} == {k: None if v is None else round(v, 6) for k, v in want.items()}
