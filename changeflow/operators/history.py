@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.functions.changes import CHANGE_KEY, RECORD_KEY
-from changeflow.schemas import CHANGE_TABLE_COLUMNS
 
 
 def replay_duplicates(history: DataFrame) -> DataFrame:
@@ -22,13 +21,6 @@ def replay_duplicates(history: DataFrame) -> DataFrame:
     )
 
 
-def first_writes(history: DataFrame) -> DataFrame:
-    """One row per log record: the copy with the smallest write time, all 16 columns unchanged."""
-    packed = F.struct(*CHANGE_TABLE_COLUMNS)
-    kept = history.groupBy(*CHANGE_KEY).agg(F.min_by(packed, F.col("iceberg_written_at")).alias("r"))
-    return kept.select(*[F.col(f"r.{c}").alias(c) for c in CHANGE_TABLE_COLUMNS])
-
-
 def reconcile_with_log(log: DataFrame, history: DataFrame) -> DataFrame:
     """Records missing on either side over the period both cover.
 

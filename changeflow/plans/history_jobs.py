@@ -7,7 +7,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changeflow.functions.changes import CHANGE_KEY
+from changeflow.functions.sequences import null_safe_left_join
 from changeflow.operators import history as H
+from changeflow.operators.state import first_copies
 from changeflow.plans import storage as ST
 from changeflow.session import configure, work_dir
 from changeflow.sources.tables import read_change_log, read_table
@@ -26,29 +29,32 @@ def history_replay_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedup_change_table(spark: SparkSession, name: str) -> None:
     """Rewrite a change table so each log record appears once, keeping its first write.
 
-    Only the write batches that hold a later copy are touched: each is replaced by its rows
-    minus those copies (dynamic partition overwrite per (event date, write batch)), and a batch
-    left with no rows is dropped. Rows are materialised first, so the rewrite never reads the
-    files it replaces.
+    Repeated records are found by their positions alone; only the dates that hold them are rewritten, and
+    readers see all of them change at once.
     """
-    table = spark.table(name)
-    key = ["kafka_topic", "kafka_partition", "kafka_offset"]
-    # Rows without an event time lie in the partition of the null date, which an equality join would miss.
-    day = F.coalesce("event_date", F.lit("0001-01-01").cast("date"))
-    counted = table.groupBy(*key).agg(
-        F.min_by(F.struct(*table.columns), F.struct("iceberg_written_at", "write_batch")).alias("r"), F.count("*").alias("n")
-    )
-    repeated = counted.where("n > 1").select(*key)
-    touched = table.join(repeated, key, "left_semi").select(day.alias("_day"), "event_date", "write_batch").distinct().checkpoint(eager=True)
-    rewritten = counted.select("r.*").withColumn("_day", day).join(touched.select("_day", "write_batch"), ["_day", "write_batch"], "left_semi")
-    rewritten = rewritten.checkpoint(eager=True)
-    emptied = touched.join(rewritten.select("_day", "write_batch").distinct(), ["_day", "write_batch"], "left_anti")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    rewritten.select(*table.columns).write.insertInto(name, overwrite=True)
-    for row in emptied.collect():
-        date = "NULL" if row.event_date is None else f"DATE'{row.event_date.isoformat()}'"
-        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION (event_date = {date}, write_batch = '{row.write_batch}')")
-    spark.catalog.refreshTable(name)
+    table = spark.table(ST.stored_table(spark, name))
+    repeated = table.groupBy(*CHANGE_KEY).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n").checkpoint(eager=True)
+    copies = table.join(repeated, CHANGE_KEY, "left_semi")
+    dates = [r.event_date for r in copies.select("event_date").distinct().collect()]
+    if not dates:
+        return
+    first = first_copies(copies, CHANGE_KEY, ["iceberg_written_at", "write_batch"])
+    others = table.where(ST.in_dates(dates)).join(repeated, CHANGE_KEY, "left_anti")
+    rows = others.unionByName(first).hint("rebalance", F.col("event_date"))
+    ST.replace_dates(spark, name, rows, dates)
+
+
+def compact_change_table(spark: SparkSession, data_dir: str, target_bytes: int = 128 << 20) -> DataFrame:
+    """Import the change history as its write days left it, rewrite its many small files into few large ones, and
+    report files and bytes of every date."""
+    history = _history(spark, data_dir)
+    name = ST.create_change_table(spark, f"cdc_{uuid.uuid4().hex[:10]}", "changes", work_dir(spark, "compact"))
+    ST.import_history(spark, name, history)
+    before = ST.date_files(spark, name).checkpoint(eager=True)
+    ST.compact_change_table(spark, name, target_bytes)
+    after = ST.date_files(spark, name).select("event_date", "rows", F.col("files").alias("files_after"))
+    counts = before.select("event_date", F.col("files").alias("files_before"), F.col("bytes").alias("bytes_before"))
+    return null_safe_left_join(after, counts, ["event_date"]).select("event_date", "rows", "files_before", "files_after", "bytes_before")
 
 
 def history_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

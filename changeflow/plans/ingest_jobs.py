@@ -25,17 +25,14 @@ def _new_table(spark: SparkSession, job: str) -> str:
 
 
 def create_change_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the namespace and the change table only if missing: against a catalog that
-    already holds the table (loaded with the change history), creating it again keeps its rows
-    and schema; running twice equals running once."""
+    """Create the change table where it exists, loaded with the change history, and where neither it nor its
+    namespace does; returns the rows of both. The first keeps its rows and schema, the second is empty."""
     configure(spark)
     root = work_dir(spark, "create_change_table")
-    ns = f"cdc_{uuid.uuid4().hex[:10]}"
-    name = ST.create_change_table(spark, ns, "changes", root)
-    ST.import_history(spark, name, read_table(spark, data_dir, "change_history"))
-    ST.create_change_table(spark, ns, "changes", root)
-    ST.create_change_table(spark, ns, "changes", root)
-    return ST.read_change_table(spark, name)
+    present, absent = (f"cdc_{uuid.uuid4().hex[:10]}" for _ in range(2))
+    ST.import_history(spark, ST.create_change_table(spark, present, "changes", root), read_table(spark, data_dir, "change_history"))
+    old, new = (ST.create_change_table(spark, ns, "changes", root) for ns in (present, absent))
+    return spark.table(old).union(spark.table(new))
 
 
 def append_change_batch(spark: SparkSession, data_dir: str, batch_date: str = "2026-05-08",
