@@ -59,9 +59,11 @@ class ToxicityModel:
 def maximal_segments(places: list[int], evidence: list[float], cost: float) -> list[tuple[int, int, float]]:
     """All maximal-scoring segments as (first word, last word, score), given the words with evidence.
 
-    Every word costs ``cost``. A candidate segment is kept with the running total before and after it; a
-    new one joins earlier candidates back to the nearest that started lower, if it also ends higher."""
-    open_: list[tuple[int, int, float, float]] = []
+    Every word costs ``cost``. A candidate segment is kept with the running total before and after it, and
+    with the nearest earlier candidate that started lower. A new one joins the candidates back to such a one, if it
+    also ends higher. Where none started lower, all earlier ones are final. Time is linear in the words."""
+    final: list[tuple[int, int, float]] = []
+    open_: list[tuple[int, int, float, float, int]] = []
     total = 0.0
     for place, gain in zip(places, evidence):
         before = total - cost * place
@@ -69,16 +71,22 @@ def maximal_segments(places: list[int], evidence: list[float], cost: float) -> l
         first, last, low, high = place, place, before, total - cost * (place + 1)
         if high <= low:
             continue
-        while True:
-            j = len(open_) - 1
-            while j >= 0 and open_[j][2] >= low:
-                j -= 1
-            if j < 0 or open_[j][3] >= high:
+        lower = len(open_) - 1
+        while lower >= 0:
+            start, _, its_low, its_high, its_lower = open_[lower]
+            if its_low >= low:
+                lower = its_lower
+            elif its_high >= high:
                 break
-            first, low = open_[j][0], open_[j][2]
-            del open_[j:]
-        open_.append((first, last, low, high))
-    return [(first, last, high - low) for first, last, low, high in open_]
+            else:
+                first, low = start, its_low
+                del open_[lower:]
+                lower = its_lower
+        if lower < 0:
+            final += [(a, b, top - bottom) for a, b, bottom, top, _ in open_]
+            open_ = []
+        open_.append((first, last, low, high, lower))
+    return final + [(a, b, top - bottom) for a, b, bottom, top, _ in open_]
 
 
 def word_evidence(model: ToxicityModel, words: list[str]) -> tuple[list[int], list[float]]:

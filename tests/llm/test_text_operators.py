@@ -304,3 +304,28 @@ def test_token_counts_across_blocks(spark):
     for block in (1, 4, 7, 1000):
         found = {(r.file, r.start, r.tokens, r.closed) for r in token_files.token_counts(table, "<u2", 0, block).collect()}
         assert found == {("a", 0, 2, True), ("a", 3, 0, True), ("a", 4, 1, True), ("b", 0, 39, True), ("b", 40, 1, False), ("d", 0, 30, False)}
+
+
+def test_maximal_segments_match_repeated_search_for_the_best_one():
+    """The best segment, then the best ones of what lies before and after it, and so on."""
+    rnd = random.Random(2)
+
+    def best_first(scores, start):
+        spans = [(sum(scores[a:b]), a, b) for a in range(len(scores)) for b in range(a + 1, len(scores) + 1)]
+        score, a, b = max(spans, default=(0, 0, 0))
+        if score <= 0:
+            return []
+        return [*best_first(scores[:a], start), (start + a, start + b - 1), *best_first(scores[b:], start + b)]
+
+    for _ in range(60):
+        places = sorted(rnd.sample(range(30), rnd.randint(0, 12)))
+        gains = [rnd.uniform(0.0, 1.5) for _ in places]
+        words = [-0.3 - 1e-9 * rnd.random()] * 30
+        for place, gain in zip(places, gains):
+            words[place] += gain
+        assert [x[:2] for x in toxicity.maximal_segments(places, gains, 0.3)] == best_first(words, 0)
+
+
+def test_segments_of_long_texts_take_linear_time():
+    places = list(range(0, 30_000_000, 100))
+    assert len(toxicity.maximal_segments(places, [1.0] * len(places), 0.05)) == len(places)
