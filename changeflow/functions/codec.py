@@ -14,6 +14,7 @@ This module is pickled by value, so workers do not need the package on their pat
 from __future__ import annotations
 
 import sys
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -251,38 +252,6 @@ def _encode_udf(envelopes: pa.Array) -> pa.Array:
     return pa.array(encode_rows(envelopes.to_pylist()), type=pa.binary())
 
 
-_FRAME_HEADER_TYPE = T.StructType(
-    [
-        T.StructField("framed", T.BooleanType()),
-        T.StructField("schema_id", T.LongType()),
-        T.StructField("message_indexes", T.ArrayType(T.IntegerType())),
-        T.StructField("payload_start", T.IntegerType()),
-    ]
-)
-
-
-@arrow_udf(_FRAME_HEADER_TYPE)
-def _frame_header_udf(values: pa.Array) -> pa.Array:
-    rows = []
-    for v in values.to_pylist():
-        if v is None:
-            rows.append(None)
-            continue
-        framed, schema_id, indexes, start = split_frame(v)
-        rows.append({"framed": framed, "schema_id": schema_id, "message_indexes": indexes, "payload_start": start})
-    return pa.array(
-        rows,
-        type=pa.struct(
-            [
-                pa.field("framed", pa.bool_()),
-                pa.field("schema_id", pa.int64()),
-                pa.field("message_indexes", pa.list_(pa.int32())),
-                pa.field("payload_start", pa.int32()),
-            ]
-        ),
-    )
-
-
 def decode_envelope(value: Column | str) -> Column:
     """Decoded envelope struct (``DECODED_TYPE``) of a possibly registry-framed value.
 
@@ -297,9 +266,74 @@ def encode_envelope(envelope: Column | str) -> Column:
     return _encode_udf(F.col(envelope) if isinstance(envelope, str) else envelope)
 
 
+# Header bytes read first; only longer index lists need another look at the whole value.
+SHORT_HEADER = 12
+
+
+def _index_list(value: Column, most: Column) -> Column:
+    """Fold over the bytes after the schema id, ``most`` at most: ``left`` counts the varints still to
+    come (-1 before their number is known), ``stop`` the bytes read. ``bad`` marks numbers that no header holds."""
+    digits = F.hex(F.substring(value, F.lit(6), most))
+    state = F.struct(
+        F.lit(-1).cast("bigint").alias("left"), F.lit(0).cast("bigint").alias("number"), F.lit(0).alias("shift"),
+        F.array().cast("array<int>").alias("indexes"), F.lit(0).alias("stop"), F.lit(False).alias("bad"),
+    )
+
+    def read(s: Column, i: Column) -> Column:
+        byte = F.conv(F.substring(digits, 2 * i - 1, F.lit(2)), 16, 10).cast("bigint")
+        low = byte.bitwiseAND(F.lit(127))
+        # Only bits of the first five bytes fit 32-bit numbers and lists of any real length.
+        number = F.when(s["shift"] < 35, s["number"] + low * F.pow(F.lit(2.0), s["shift"]).cast("bigint")).otherwise(s["number"])
+        bad = (s["shift"] >= 35) & (low > 0)
+        more = byte > 127
+        half = F.floor(number / 2)
+        signed = F.when(number % 2 == 0, half).otherwise(-half - 1)
+        counting = s["left"] < 0
+        wrong = bad | (more & (s["shift"] >= 63)) | (~more & F.when(counting, signed < 0).otherwise(~signed.between(-(1 << 31), (1 << 31) - 1)))
+        after = F.struct(
+            F.when(more, s["left"]).when(counting, signed).otherwise(s["left"] - 1).alias("left"),
+            F.when(more, number).otherwise(F.lit(0)).cast("bigint").alias("number"),
+            F.when(more, s["shift"] + 7).otherwise(F.lit(0)).alias("shift"),
+            F.when(more | counting | wrong, s["indexes"]).otherwise(F.array_append(s["indexes"], signed.cast("int"))).alias("indexes"),
+            i.alias("stop"),
+            wrong.alias("bad"),
+        )
+        return F.when(s["bad"] | (s["left"] == 0), s).otherwise(after)
+
+    length = F.octet_length(F.substring(value, F.lit(6), most))
+    return F.aggregate(F.when(length > 0, F.sequence(F.lit(1), length)).otherwise(F.array().cast("array<int>")), state, read)
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def frame_header(value: Column | str) -> Column:
-    """Registry frame header of a value: framed flag, schema id, message indexes, payload start."""
-    return _frame_header_udf(F.col(value) if isinstance(value, str) else value)
+    """Registry frame header of a value: framed flag, schema id, message indexes, payload start.
+
+    Framed values too short for their header, or with a message index beyond 32 bits, have only the flag."""
+    v = F.col(value) if isinstance(value, str) else value
+
+    def whole_list(short: Column) -> Column:
+        unread = (short["left"] != 0) & ~short["bad"] & (F.octet_length(v) > 5 + SHORT_HEADER)
+        return F.when(unread, _index_list(v, F.octet_length(v))).otherwise(short)
+
+    def header(read: Column) -> Column:
+        whole = (read["left"] == 0) & ~read["bad"]
+        return F.struct(
+            F.lit(True).alias("framed"),
+            F.when(whole, frame_schema_id(v)).alias("schema_id"),
+            F.when(whole, read["indexes"]).alias("message_indexes"),
+            F.when(whole, read["stop"] + 5).alias("payload_start"),
+        )
+
+    plain = F.struct(
+        F.lit(False).alias("framed"), F.lit(None).cast("bigint").alias("schema_id"),
+        F.lit(None).cast("array<int>").alias("message_indexes"), F.lit(0).alias("payload_start"),
+    )
+    framed = _once(_once(_index_list(v, F.lit(SHORT_HEADER)), whole_list), header)
+    return F.when(is_framed(v), framed).when(v.isNotNull(), plain)
 
 
 def is_framed(value: Column | str) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from changeflow.functions import documents as D
 from changeflow.functions.changes import RECORD_KEY
-from changeflow.functions.sequences import null_safe_left_join, offset_bucket, time_bucket, with_previous
+from changeflow.functions.sequences import null_safe_left_join, offset_bucket, time_bucket, with_previous, with_prior_max
 
 LEDGER_KEY = ["consumer_group", "topic", "partition"]
 
@@ -176,3 +176,33 @@ def positions_as_of(samples: DataFrame, commits: DataFrame) -> DataFrame:
     joined = null_safe_left_join(merged.where(F.col("_kind") == 1), bmax, LEDGER_KEY + ["_b"])
     best = F.greatest("_run", "_carry")
     return joined.select(*LEDGER_KEY, *[F.col(f"_sample.{x}").alias(x) for x in s_cols], best["next_offset"].alias("ledger"))
+
+
+def consumer_wait_times(log: DataFrame, commits: DataFrame) -> DataFrame:
+    """How long records waited until each group first committed past them, per topic and hour of the log.
+
+    A record's wait ends at the earliest commit of a higher offset. Records and commits are merged by falling
+    offset, where that is a running minimum of the commit times, kept per offset range."""
+    records = log.groupBy(*RECORD_KEY).agg(F.min("timestamp").alias("_logged"))
+    # One row per group and topic.
+    readers = F.broadcast(commits.select("consumer_group", "topic").distinct())
+    records = records.join(readers, "topic").select(*LEDGER_KEY, (-F.col("offset")).alias("_at"), F.lit(0).alias("_kind"), "_logged")
+    reached = commits.groupBy(*LEDGER_KEY, (-F.col("next_offset")).alias("_at")).agg((-F.unix_micros(F.min("committed_at"))).alias("_done"))
+    merged = records.unionByName(reached.withColumn("_kind", F.lit(1)), allowMissingColumns=True)
+    merged = with_prior_max(merged, LEDGER_KEY, ["_at", "_kind"], "_done", offset_bucket("_at"), "_first")
+    hours = ["consumer_group", "topic", F.date_trunc("hour", "_logged").alias("log_hour")]
+    wait = F.greatest(F.lit(0), F.floor((-F.col("_first") - F.unix_micros("_logged")) / 1000))
+    waits = merged.where("_kind = 0").select(*hours, F.when(F.col("_first").isNotNull(), wait).cast("bigint").alias("wait_ms"))
+    keys = ["consumer_group", "topic", "log_hour"]
+    counts = waits.groupBy(*keys, "wait_ms").agg(F.count(F.lit(1)).alias("_n"))
+    done = F.when(F.col("wait_ms").isNotNull(), F.col("_n")).otherwise(0)
+    hour = Window.partitionBy(*keys)
+    counts = counts.withColumn("_upto", F.sum(done).over(hour.orderBy("wait_ms"))).withColumn("_all", F.sum(done).over(hour))
+
+    def quantile(percent: int) -> F.Column:
+        return F.min(F.when(F.col("_upto") * 100 >= F.col("_all") * percent, F.col("wait_ms"))).alias(f"p{percent}_wait_ms")
+
+    pending = F.coalesce(F.sum(F.when(F.col("wait_ms").isNull(), F.col("_n"))), F.lit(0))
+    return counts.groupBy(*keys).agg(
+        F.sum("_n").alias("records"), pending.alias("pending"), quantile(50), quantile(99), F.max("wait_ms").alias("max_wait_ms")
+    )

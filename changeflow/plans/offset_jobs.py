@@ -198,6 +198,11 @@ def scan_change_log(spark: SparkSession, data_dir: str, group: str = AUDIT_GROUP
     return C.distinct_records(kept.select(*LOG_COLUMNS))
 
 
+def consumer_wait_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lag as time: how long records waited for each consumer group, per topic and hour."""
+    return O.consumer_wait_times(read_change_log(spark, data_dir), _commits(spark, data_dir))
+
+
 def backlog_drain_plan(spark: SparkSession, data_dir: str, cap: int = 50_000, trigger_s: int = 30,
                        group: str = WRITER_GROUP) -> DataFrame:
     """Simulate draining the backlog left by the stopped ingest, trigger by trigger.
@@ -272,3 +277,22 @@ p AS (SELECT *, lag(next_offset) OVER (PARTITION BY consumer_group, topic, "part
 SELECT consumer_group, topic, "partition", commit_seq, committed_at, prev AS previous_offset, next_offset
 FROM p WHERE next_offset < prev
 """
+
+CONSUMER_WAIT_TIMES_SQL = """
+WITH r AS (SELECT topic, "partition", "offset", min("timestamp") AS logged FROM change_log GROUP BY ALL),
+g AS (SELECT DISTINCT consumer_group, topic FROM offset_commits),
+w AS (SELECT g.consumer_group, r.topic, date_trunc('hour', r.logged) AS log_hour,
+             greatest(0, floor((epoch_us((SELECT min(c.committed_at) FROM offset_commits c
+                                         WHERE c.consumer_group = g.consumer_group AND c.topic = r.topic AND c."partition" = r."partition"
+                                           AND c.next_offset > r."offset")) - epoch_us(r.logged)) / 1000)) AS raw,
+             EXISTS (SELECT 1 FROM offset_commits c WHERE c.consumer_group = g.consumer_group AND c.topic = r.topic
+                     AND c."partition" = r."partition" AND c.next_offset > r."offset") AS done
+      FROM r JOIN g USING (topic)),
+v AS (SELECT *, CASE WHEN done THEN CAST(raw AS BIGINT) END AS wait FROM w),
+n AS (SELECT *, row_number() OVER (PARTITION BY consumer_group, topic, log_hour ORDER BY wait NULLS LAST) AS rank,
+             count(wait) OVER (PARTITION BY consumer_group, topic, log_hour) AS consumed FROM v)
+SELECT consumer_group, topic, log_hour, count(*) AS records, count(*) - count(wait) AS pending,
+       max(wait) FILTER (WHERE rank = (consumed * 50 + 99) // 100) AS p50_wait_ms,
+       max(wait) FILTER (WHERE rank = (consumed * 99 + 99) // 100) AS p99_wait_ms, max(wait) AS max_wait_ms
+FROM n GROUP BY 1, 2, 3
+"""

@@ -1,10 +1,12 @@
 """Codec tests: fixed byte vectors, exact round trips and framing laws."""
 
+import random
+
 import pyarrow.parquet as pq
 from hypothesis import given
 from hypothesis import strategies as st
 
-from changeflow.functions.codec import ENVELOPE_INDEX_LIST, decode_values, encode_rows, split_frame
+from changeflow.functions.codec import ENVELOPE_INDEX_LIST, decode_values, encode_rows, frame_header, split_frame
 
 VECTORS = [
     ("22017528fbe8c792cc31", {"decoded": True, "op": "u", "ts_ms": 1704067200123}),
@@ -66,3 +68,16 @@ def test_unframe_inverts_frame(schema_id, payload):
 def test_short_frame_has_no_header():
     assert split_frame(b"\x00\x00\x01") == (True, None, None, None)
     assert split_frame(b"\x0a\x00") == (False, None, None, 0)
+
+
+def test_frame_headers_read_by_spark_match_a_plain_reader(spark):
+    """Made-up headers: short, cut off, with long lists, long varints and numbers out of range."""
+    rnd = random.Random(4)
+    varint = lambda: bytes(rnd.choice([0x80, 0x81, 0xFF]) for _ in range(rnd.choice([0, 0, 0, 1, 2, 4, 5, 9, 10]))) + bytes([rnd.choice([0, 1, 2, 3, 15, 16])])
+    values = [b"", b"\x00", b"\x00\x00\x00\x00\x01", b"\x0aplain", None, b"\x00\x00\x00\x00\x01\x00rest", b"\x00\xff\xff\xff\xff\x02\x04"]
+    values += [b"\x00\x00\x00\x01\x02" + bytes([2 * n]) + b"".join(varint() for _ in range(rnd.randint(max(0, n - 1), n + 1))) for n in range(40) for _ in range(8)]
+    values += [b"\x00" + rnd.randbytes(rnd.randint(4, 30)) for _ in range(200)]
+    df = spark.createDataFrame(list(enumerate(values)), "id int, value binary").select("id", frame_header("value").alias("h"))
+    assert "Python" not in df._jdf.queryExecution().toString()
+    got = {r.id: None if r.h is None else tuple(r.h) for r in df.collect()}
+    assert got == {i: None if v is None else split_frame(v) for i, v in enumerate(values)}
