@@ -273,14 +273,13 @@ SHORT_HEADER = 12
 def _index_list(value: Column, most: Column) -> Column:
     """Fold over the bytes after the schema id, ``most`` at most: ``left`` counts the varints still to
     come (-1 before their number is known), ``stop`` the bytes read. ``bad`` marks numbers that no header holds."""
-    digits = F.hex(F.substring(value, F.lit(6), most))
     state = F.struct(
         F.lit(-1).cast("bigint").alias("left"), F.lit(0).cast("bigint").alias("number"), F.lit(0).alias("shift"),
         F.array().cast("array<int>").alias("indexes"), F.lit(0).alias("stop"), F.lit(False).alias("bad"),
     )
 
     def read(s: Column, i: Column) -> Column:
-        byte = F.conv(F.substring(digits, 2 * i - 1, F.lit(2)), 16, 10).cast("bigint")
+        byte = F.conv(F.hex(F.substring(value, i + 5, F.lit(1))), 16, 10).cast("bigint")
         low = byte.bitwiseAND(F.lit(127))
         # Only bits of the first five bytes fit 32-bit numbers and lists of any real length.
         number = F.when(s["shift"] < 35, s["number"] + low * F.pow(F.lit(2.0), s["shift"]).cast("bigint")).otherwise(s["number"])
@@ -300,7 +299,7 @@ def _index_list(value: Column, most: Column) -> Column:
         )
         return F.when(s["bad"] | (s["left"] == 0), s).otherwise(after)
 
-    length = F.octet_length(F.substring(value, F.lit(6), most))
+    length = F.least(most, F.octet_length(value) - 5)
     return F.aggregate(F.when(length > 0, F.sequence(F.lit(1), length)).otherwise(F.array().cast("array<int>")), state, read)
 
 
