@@ -5,6 +5,7 @@ Each function maps a DataFrame to a DataFrame and works the same on batch and st
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
@@ -44,9 +45,9 @@ def event_time(ts_ms: Column | str) -> Column:
     return F.when(ms.between(-MOST_MS, MOST_MS), F.timestamp_millis(ms))
 
 
-def with_decoded(df: DataFrame, value: str = "value", into: str = "ev") -> DataFrame:
+def with_decoded(df: DataFrame, value: str = "value", into: str = "ev", decode: Callable[[str], Column] = decode_envelope) -> DataFrame:
     """Add the decoded envelope struct of ``value`` as column ``into``."""
-    return df.withColumn(into, decode_envelope(value))
+    return df.withColumn(into, decode(value))
 
 
 def flat_envelope_columns(ev: str = "ev") -> list[Column]:
@@ -83,13 +84,14 @@ def stamp_batch(df: DataFrame, clock: datetime, column: str = "iceberg_written_a
     return df.withColumn(column, F.lit(as_utc_instant(clock)).cast("timestamp"))
 
 
-def to_change_rows(log: DataFrame, written_at: datetime | Column | None = None) -> DataFrame:
+def to_change_rows(log: DataFrame, written_at: datetime | Column | None = None, decode: Callable[[str], Column] = decode_envelope) -> DataFrame:
     """Decode and flatten log records into the 16 change-table columns.
 
     Null or undecodable values give rows with only the ``kafka_*`` columns and the write time.
-    The decode runs once per record; every output column reads the same decoded struct.
+    The decode runs once per record; every output column reads the same decoded struct. ``decode`` may be one for
+    envelopes with images of another type.
     """
-    return decoded_to_change_rows(with_decoded(project_log_metadata(log)), written_at)
+    return decoded_to_change_rows(with_decoded(project_log_metadata(log), decode=decode), written_at)
 
 
 def decoded_to_change_rows(decoded: DataFrame, written_at: datetime | Column | None = None) -> DataFrame:

@@ -178,6 +178,37 @@ def positions_as_of(samples: DataFrame, commits: DataFrame) -> DataFrame:
     return joined.select(*LEDGER_KEY, *[F.col(f"_sample.{x}").alias(x) for x in s_cols], best["next_offset"].alias("ledger"))
 
 
+def lag_impact(runs: DataFrame, log: DataFrame, commits: DataFrame) -> DataFrame:
+    """Lag of every consumer group when a run (job_id, topic, started_at, ended_at) began and when it ended, and the
+    time by which the group had committed all that the log held at the end.
+
+    A group's partitions are those that it has committed on and that the log holds. Ends, positions and catch-up times
+    are running maxima over records or commits merged with the times asked for, so nothing is compared pair by pair."""
+    parts = log.select("topic", "partition").distinct().join(commits.select(*LEDGER_KEY).distinct(), ["topic", "partition"])
+    moments = F.explode(F.array(*[F.struct(F.lit(after).alias("after"), F.col(at).alias("sample_ts")) for after, at in ((False, "started_at"), (True, "ended_at"))]))
+    asked = runs.join(parts, "topic").select("job_id", *LEDGER_KEY, "started_at", "ended_at", moments.alias("_m")).select("*", "_m.*").drop("_m")
+
+    times = asked.select("topic", "partition", F.col("sample_ts").alias("_t"), F.lit(1).alias("_kind")).distinct()
+    records = log.join(times.select("topic").distinct(), "topic", "left_semi")
+    records = records.select("topic", "partition", F.col("timestamp").alias("_t"), F.lit(0).alias("_kind"), "offset")
+    ends = with_prior_max(records.unionByName(times, allowMissingColumns=True), ["topic", "partition"], ["_t", "_kind"], "offset", time_bucket("_t"), "_last")
+    ends = ends.where("_kind = 1").select("topic", "partition", F.col("_t").alias("sample_ts"), (F.col("_last") + 1).alias("end"))
+    known = positions_as_of(asked.join(ends, ["topic", "partition", "sample_ts"]), commits)
+
+    reached = commits.groupBy(*LEDGER_KEY, (-F.col("next_offset")).alias("_at")).agg((-F.unix_micros(F.min("committed_at"))).alias("_done"))
+    merged = known.withColumn("_at", -F.col("end")).withColumn("_kind", F.lit(1)).unionByName(reached.withColumn("_kind", F.lit(0)), allowMissingColumns=True)
+    merged = with_prior_max(merged, LEDGER_KEY, ["_at", "_kind"], "_done", offset_bucket("_at"), "_first").where("_kind = 1")
+
+    lag = F.coalesce(F.greatest(F.lit(0), F.col("end") - F.col("ledger")), F.lit(0))
+    behind = F.col("after") & F.col("end").isNotNull() & F.col("_first").isNull()
+    caught_up = F.greatest(F.col("ended_at"), F.timestamp_micros(F.max(F.when(F.col("after"), -F.col("_first")))))
+    return merged.groupBy("job_id", "consumer_group", "started_at", "ended_at").agg(
+        F.sum(F.when(~F.col("after") & F.col("ledger").isNotNull(), lag).otherwise(0)).cast("bigint").alias("lag_before"),
+        F.sum(F.when(F.col("after") & F.col("ledger").isNotNull(), lag).otherwise(0)).cast("bigint").alias("lag_after"),
+        F.when(~F.bool_or(behind), caught_up).alias("caught_up_at"),
+    )
+
+
 def consumer_wait_times(log: DataFrame, commits: DataFrame) -> DataFrame:
     """How long records waited until each group first committed past them, per topic and hour of the log.
 

@@ -91,7 +91,7 @@ def resume_ingest_into_history(spark: SparkSession, data_dir: str, group: str =
         )
         ledger.select(*[f.name for f in LEDGER_SCHEMA.fields]).write.mode("append").parquet(f"{root}/ledger")
         ends = O.log_end_offsets(log)
-        snapshot_documents(ledger, ends).drop("commit_seq").coalesce(1).write.mode("append").json(f"{root}/snapshots")
+        snapshot_documents(ledger, ends).drop("commit_seq").coalesce(1).write.options(**ST.named_by_time(written_at)).mode("append").json(f"{root}/snapshots")
     return ST.read_change_table(spark, name)
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from changeflow.functions.codec import encode_envelope, frame
+from changeflow.operators import offsets as O
 from changeflow.operators import workload as W
 from changeflow.plans.workload_jobs import SCHEMA_ID, SEED, publish
 from changeflow.session import configure, work_dir
@@ -64,18 +65,19 @@ def generate_change_stream(spark: SparkSession, data_dir: str, job_id: int | Non
     if job_id is None or job.isEmpty():
         return spark.createDataFrame([], "worker_index int, topic string, key string, seq bigint, value binary")
     stream, _, duration = status_flip_stream(spark, job)
-    base_log = read_change_log(spark, data_dir).select("topic", "partition", "offset")
+    # One row for each log partition: where it ended after every batch.
+    ends_path, ends_schema = f"{root}/ends", "topic string, partition int, end_offset bigint"
+    O.log_end_offsets(read_change_log(spark, data_dir)).write.parquet(f"{ends_path}/before=0")
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
         recs = batch.withColumn("key", F.col("key_text").cast("binary")).withColumn("timestampType", F.lit(0)).withColumn(
             "headers", F.array().cast("array<struct<key:string,value:binary>>")
         )
-        # Offsets go on after the batches before this one, and a batch that runs again replaces itself.
-        so_far = base_log
-        if batch_id > 0:
-            earlier = spark.read.schema("topic string, partition int, offset bigint, batch bigint").parquet(log_path).where(F.col("batch") < batch_id)
-            so_far = base_log.union(earlier.select("topic", "partition", "offset"))
-        publish(spark, recs, so_far, f"{log_path}/batch={batch_id}", ["timestamp", "worker_index", "seq"], "timestamp", mode="overwrite")
+        # Offsets go on after the batch before this one, and a batch that runs again replaces itself.
+        ends = spark.read.schema(ends_schema).parquet(f"{ends_path}/before={batch_id}")
+        sent = publish(spark, recs, ends, f"{log_path}/batch={batch_id}", ["timestamp", "worker_index", "seq"], "timestamp", mode="overwrite")
+        after = ends.union(O.log_end_offsets(sent)).groupBy("topic", "partition").agg(F.max("end_offset").alias("end_offset"))
+        after.coalesce(1).write.mode("overwrite").parquet(f"{ends_path}/before={batch_id + 1}")
 
     query = stream.writeStream.option("checkpointLocation", f"{root}/checkpoint").foreachBatch(publish_batch).start()
     while not query.awaitTermination(0.2):
