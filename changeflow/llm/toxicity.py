@@ -3,8 +3,9 @@
 Every word carries evidence: the log-odds of the word in toxic against clean texts, with a Dirichlet prior
 from both together; a word that wasn't seen often enough takes that of its first
 letters. All other words count slightly against a passage. One linear scan over a text finds all its
-maximal-scoring segments. For texts without toxic passages, the best segment's evidence follows an
-extreme-value law that depends on the text's length; what the law leaves unexplained is calibrated to a
+maximal-scoring segments. For texts without toxic passages, the segments' evidence follows an extreme-value
+law that depends on the text's length. Passages that the law makes improbable are significant. A text's best
+segments are judged together by the law for their sum, and what it leaves unexplained is calibrated to a
 probability on labelled texts that the word evidence wasn't learned from.
 """
 
@@ -42,6 +43,8 @@ TEXT_WORDS = 300
 # What a word without evidence counts against a passage.
 WORD_COST = 0.05
 TOXIC_SCORE = 0.3
+# A passage is significant if at most this share of clean texts of the same length hold one as strong.
+SIGNIFICANCE = 0.05
 
 
 @dataclass(frozen=True)
@@ -95,20 +98,42 @@ def word_evidence(model: ToxicityModel, words: list[str]) -> tuple[list[int], li
     return [i for i, _ in hits], [x for _, x in hits]
 
 
-def surprise(model: ToxicityModel, best: float, words: int) -> float:
-    """The best segment's distance from what a clean text of that length is expected to hold."""
-    return model.decay * best - math.log(words + 1) if best > 0 else -math.log(words + 1)
+def excess(model: ToxicityModel, evidence: float, words: int) -> float:
+    """A segment's distance from what the best one of a clean text of that length is expected to hold."""
+    return model.decay * evidence - math.log(words + 1)
+
+
+def is_significant(model: ToxicityModel, evidence: float, words: int) -> bool:
+    return -math.expm1(-math.exp(-excess(model, evidence, words))) <= SIGNIFICANCE
+
+
+def surprise(model: ToxicityModel, evidence: list[float], words: int) -> float:
+    """How improbable a text's segments are in a clean text of that length, as a negative logarithm.
+
+    The r best segments with a summed excess t have about the probability exp(-t) t^(r-1) / (r! (r-1)!). The r that is
+    least probable counts, at half the weight for every further segment, as more sums are tried."""
+    ranked = sorted(evidence, reverse=True)
+    total = most = excess(model, ranked[0] if ranked else 0.0, words)
+    for r, one in enumerate(ranked[1:], start=2):
+        more = excess(model, one, words)
+        if more <= 0:
+            break
+        total += more
+        most = max(most, total - (r - 1) * math.log(2 * total) + math.lgamma(r + 1) + math.lgamma(r)) if total > r else most
+    return most
 
 
 def scored_batches(batches, model: ToxicityModel) -> Iterator[pa.RecordBatch]:
-    """(id, text) to (id, surprise, passages). Passages are character ranges with their evidence."""
+    """(id, text) to (id, surprise, passages). Passages are the character ranges of significant segments, with
+    their evidence."""
     for batch in batches:
         raw, passages = [], []
         for text in batch.column(1):
             lower = (text.as_py() or "").lower()
             words = WORD.findall(lower)
             found = maximal_segments(*word_evidence(model, words), WORD_COST)
-            raw.append(surprise(model, max((x[2] for x in found), default=0.0), len(words)))
+            raw.append(surprise(model, [x[2] for x in found], len(words)))
+            found = [x for x in found if is_significant(model, x[2], len(words))]
             spans = [m.span() for m in WORD.finditer(lower)] if found else []
             passages.append([{"start": spans[a][0], "stop": spans[b][1], "evidence": score} for a, b, score in found])
         kind = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32()), ("evidence", pa.float64())]))

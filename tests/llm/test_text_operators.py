@@ -1,5 +1,6 @@
 """Corpus operators on small made-up texts, compared with direct computations."""
 
+import math
 import hashlib
 import os
 import random
@@ -7,6 +8,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from changeflow.llm import chunks, languages, overlap_join, packing, pieces, suffixes, token_files, toxicity
@@ -109,8 +111,6 @@ def test_repeated_chunks_remove_the_later_passage_alone(docs, rows, empty):
 
 
 def test_chunk_borders_resist_insertions():
-    import numpy as np
-
     text = prose(7, 400).encode()
     ends = [chunks.borders(np.frombuffer(t, dtype=np.uint8), np.array([0, len(t)])) for t in (text, b"new words " + text)]
     assert len(set(ends[0]) - set(ends[1] - 10)) <= 3
@@ -167,8 +167,6 @@ def test_packing_keeps_every_token_without_padding(docs, rows, empty):
 
 
 def test_tail_plan_uses_up_a_regular_histogram():
-    import numpy as np
-
     table = packing.length_combinations(8, 3)
     planned, left = packing.plan_tails(np.array([5, 3] * 10 + [4, 2, 2] * 5), table, 1)
     assert len(planned) >= 13 and len(left) <= 6
@@ -228,8 +226,6 @@ def plain_kneser_ney(words, context, letter):
 
 
 def test_letter_models_are_kneser_ney():
-    import numpy as np
-
     words = Counter({"ab": 1000, "cb": 1, "db": 1, "abacus": 3, "bad": 5})
     grams = Counter()
     for word, times in words.items():
@@ -296,8 +292,6 @@ def test_maximal_segments():
 
 
 def test_token_counts_across_blocks(spark):
-    import numpy as np
-
     files = {"a": [5, 6, 0, 0, 7, 0], "b": list(range(1, 40)) + [0, 3], "c": [], "d": [9] * 30}
     data = [(k, bytearray(np.array(v, dtype="<u2").tobytes())) for k, v in files.items()] + [("e", None)]
     table = spark.createDataFrame(data, "path string, content binary")
@@ -329,3 +323,23 @@ def test_maximal_segments_match_repeated_search_for_the_best_one():
 def test_segments_of_long_texts_take_linear_time():
     places = list(range(0, 30_000_000, 100))
     assert len(toxicity.maximal_segments(places, [1.0] * len(places), 0.05)) == len(places)
+
+
+def test_passages_count_by_their_improbability():
+    model = toxicity.ToxicityModel({}, {}, 1.0, 1.0, 0.0)
+    strong, weak = math.log(1001) + 5, math.log(1001) - 1
+    assert toxicity.surprise(model, [strong], 1000) == pytest.approx(5) and toxicity.surprise(model, [], 1000) < 0
+    assert toxicity.surprise(model, [weak, strong], 1000) == pytest.approx(5)
+    # Two at t = 10 in all: probability exp(-10) * 10 / 2, doubled for the second try.
+    assert toxicity.surprise(model, [strong, strong], 1000) == pytest.approx(-math.log(math.exp(-10) * 10 / 2 * 2))
+    # Made-up clean texts: the best of 1001 exponential segments is that strong in one text of twenty.
+    best = np.random.default_rng(1).exponential(size=(4000, 1001)).max(axis=1)
+    share = sum(toxicity.is_significant(model, x, 1000) for x in best) / len(best)
+    assert 0.035 < share < 0.065
+
+
+def test_only_significant_passages_are_reported(spark):
+    model = toxicity.ToxicityModel({"vile": 6.0, "rude": 1.0}, {}, 1.0, 1.0, 0.0)
+    texts = spark.createDataFrame([(1, "a vile vile day " + "and so on " * 40 + "rude"), (2, "rude"), (3, None)], "doc_id long, text string")
+    rows = {r.doc_id: [(p.start, p.stop) for p in r.passages] for r in toxicity.toxicity(texts, model).collect()}
+    assert rows == {1: [(2, 11)], 2: [], 3: []}
