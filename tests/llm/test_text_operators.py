@@ -343,3 +343,15 @@ def test_only_significant_passages_are_reported(spark):
     texts = spark.createDataFrame([(1, "a vile vile day " + "and so on " * 40 + "rude"), (2, "rude"), (3, None)], "doc_id long, text string")
     rows = {r.doc_id: [(p.start, p.stop) for p in r.passages] for r in toxicity.toxicity(texts, model).collect()}
     assert rows == {1: [(2, 11)], 2: [], 3: []}
+
+
+def test_shingle_counts_of_a_task_take_room_for_its_texts_not_for_the_table():
+    import pyarrow as pa
+
+    from changeflow.llm.overlap_join import profiles, summed_segments
+
+    texts = pa.record_batch([pa.array([1, 2]), pa.array([" ".join(map(str, range(n, n + 300))) for n in (0, 100)])], names=["doc_id", "text"])
+    rows = pa.Table.from_batches(profiles([texts], 1 << 22)).select(["segment", "counts"]).drop_null()
+    assert sum(map(len, rows["counts"].to_pylist())) < 100_000
+    sums = pa.Table.from_batches(summed_segments(rows.to_batches() * 2))
+    assert sum(sum(x) for x in sums["counts"].to_pylist()) == 2 * 2 * 296
