@@ -121,3 +121,15 @@ def test_a_new_process_goes_on_and_expired_offsets_are_skipped(spark, tmp_path):
     run.drain()
     assert offsets() == sorted([*range(15, 40), *range(45, 60), 7])
     assert len(spark.read.parquet(run.sink.ledger_path).select("write_batch").distinct().collect()) == 5
+
+
+def test_a_batch_reads_only_the_row_groups_of_its_offsets(spark, tmp_path):
+    from changeflow.sources.offset_ranges import in_offset_order, records_in
+
+    log = in_offset_order(small_log(spark, [("t", i % 4, i // 4) for i in range(400)]), f"{tmp_path}/log")
+    ranges = spark.createDataFrame([("t", 0, 10, 12), ("t", 3, 90, 91)], "topic string, partition int, start bigint, stop bigint")
+    batch = records_in(log, ranges)
+    assert sorted((r.partition, r.offset) for r in batch.collect()) == [(0, 10), (0, 11), (3, 90)]
+    spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
+    pushed = records_in(log, ranges)._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(partition,0)" in pushed and "LessThan(offset,12)" in pushed
