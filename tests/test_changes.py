@@ -63,3 +63,9 @@ def test_snapshot_files_are_named_by_time_and_id(spark, tmp_path):
     assert storage.write_snapshots(spark, snaps, f"{tmp_path}/snaps").count() == 2
     files = [f.name for f in tmp_path.glob("snaps/*/*.json")]
     assert len(files) == 2 and all(re.fullmatch(r"\d{8}T\d{12}Z-\d+-[0-9a-f-]{36}.*\.json", name) for name in files)
+
+
+def test_snapshots_of_a_day_share_a_folder(spark, tmp_path):
+    snaps = spark.range(50).selectExpr("'g' consumer_group", "'{}' offsets_json", "'{}' commit_result_json", "cast(id as string) committed_at", "id * 1000000 commit_seq")
+    assert {r.committed_at for r in storage.write_snapshots(spark, snaps, f"{tmp_path}/snaps").collect()} == {str(i) for i in range(50)}
+    assert len(list(tmp_path.glob("snaps/*/*.json"))) == 50 and len(list(tmp_path.glob("snaps/*/"))) == 1
