@@ -133,3 +133,27 @@ def test_a_batch_reads_only_the_row_groups_of_its_offsets(spark, tmp_path):
     spark.conf.set("spark.sql.maxMetadataStringLength", 1000)
     pushed = records_in(log, ranges)._jdf.queryExecution().executedPlan().toString()
     assert "EqualTo(partition,0)" in pushed and "LessThan(offset,12)" in pushed
+
+
+def test_sorted_log_holds_each_record_once_and_batches_need_no_search_for_copies(spark, tmp_path):
+    from changeflow.streaming import ingest
+
+    run = ingest.prepare_ingest(spark, small_log(spark, [("t", i % 2, i // 4) for i in range(80)]), f"{tmp_path}/ingest", cap=25)
+    assert sorted((r.partition, r.offset) for r in run.log.collect()) == [(p, o) for p in range(2) for o in range(20)]
+    handle, plans = run.sink, []
+    run.sink = lambda batch, i: (plans.append(batch._jdf.queryExecution().executedPlan().toString()), handle(batch, i))
+    run.drain()
+    assert len(plans) == 2 and not any("Aggregate" in p or "hashpartitioning" in p for p in plans)
+
+
+def test_snapshot_documents_join_nothing_but_the_log_ends(spark):
+    from changeflow.plans.offset_jobs import snapshot_documents
+
+    rows = [("g", 1_000_000, "b", 2, 7), ("g", 1_000_000, "b", 10, 5), ("g", 1_000_000, "a", 0, 3), ("g", 2_000_000, "a", 0, 4)]
+    commits = spark.createDataFrame(rows, "consumer_group string, commit_seq bigint, topic string, partition int, next_offset bigint")
+    ends = spark.createDataFrame([("a", 0, 4), ("b", 2, 9), ("b", 10, 5)], "topic string, partition int, end_offset bigint")
+    snaps = snapshot_documents(commits, ends)
+    first, second = snaps.orderBy("commit_seq").collect()
+    assert first.offsets_json == '{"a": {"0": 3}, "b": {"10": 5, "2": 7}}' and second.offsets_json == '{"a": {"0": 4}}'
+    assert first.commit_result_json == '{"consumerGroup":"g","totalLag":3,"partitions":{"a":{"0":1},"b":{"10":0,"2":2}}}'
+    assert snaps._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1
