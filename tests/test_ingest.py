@@ -3,13 +3,16 @@ batch writes add nothing, incremental state merges equal a full recomputation.""
 
 import random
 
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from changeflow.functions import changes as C
 from changeflow.operators import state as S
 from changeflow.plans import ingest_jobs, log_jobs
+from changeflow.schemas import LOG_SCHEMA
 from changeflow.sources.tables import read_change_log, read_table
 from changeflow.streaming import jobs as stream_jobs
+from changeflow.streaming.ingest import LogFeeder, stage_by_time
 
 CMP = [c for c in C.CHANGE_KEY] + ["op", "ts_ms", "event_ts", "source_scn", "before_json", "after_json"]
 
@@ -157,3 +160,19 @@ def test_snapshot_documents_join_nothing_but_the_log_ends(spark):
     assert first.offsets_json == '{"a": {"0": 3}, "b": {"10": 5, "2": 7}}' and second.offsets_json == '{"a": {"0": 4}}'
     assert first.commit_result_json == '{"consumerGroup":"g","totalLag":3,"partitions":{"a":{"0":1},"b":{"10":0,"2":2}}}'
     assert snaps._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1
+
+
+def test_a_slice_of_log_time_is_read_by_several_tasks(spark, tmp_path):
+    # Random payloads made up for this test, all of one hour.
+    rows = spark.range(12_000).selectExpr(
+        "'t' as topic", "0 as partition", "id as offset", "timestamp_seconds(1000000800 + id % 3600) as timestamp", "0 as timestampType",
+        "cast(null as binary) as key", "unhex(array_join(transform(sequence(1, 32), i -> sha2(concat(id, '-', i), 256)), '')) as value",
+    )
+    rows = spark.createDataFrame([], LOG_SCHEMA).unionByName(rows, allowMissingColumns=True)
+    staged, landing = f"{tmp_path}/staged", f"{tmp_path}/landing"
+    feeder = LogFeeder(spark, staged, landing, stage_by_time(spark, rows, staged))
+    assert feeder.land_next() and not feeder.land_next()
+    (file,) = tmp_path.glob("landing/*.parquet")
+    assert pq.ParquetFile(file).metadata.num_row_groups > 1
+    landed = spark.read.parquet(landing)
+    assert landed.count() == 12_000 and landed.select("offset").distinct().count() == 12_000
