@@ -14,7 +14,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -241,11 +240,10 @@ def in_known_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     short_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("boolean")
-    def rejected(texts: pd.Series) -> pd.Series:
-        column = pa.array(texts, pa.string(), from_pandas=True)
-        found = predicted([pa.record_batch([column, column], names=["doc_id", "text"])], shared.value)
-        return pd.Series([x for part in found for x in part.column(4).to_pylist()], dtype=bool)
+    @F.arrow_udf("boolean")
+    def rejected(texts: pa.Array) -> pa.Array:
+        found = predicted([pa.record_batch([texts, texts], names=["doc_id", "text"])], shared.value)
+        return pa.array([x for part in found for x in part.column(4).to_pylist()], pa.bool_())
 
     return docs.where(~rejected(F.col("text").cast("string")))
 

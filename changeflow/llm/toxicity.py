@@ -19,7 +19,6 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -253,11 +252,10 @@ def without_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     short_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("double")
-    def surprises(texts: pd.Series) -> pd.Series:
-        column = pa.array(texts, pa.string(), from_pandas=True)
-        (scored,) = scored_batches([pa.record_batch([column, column], names=["doc_id", "text"])], shared.value)
-        return scored.column(1).to_pandas()
+    @F.arrow_udf("double")
+    def surprises(texts: pa.Array) -> pa.Array:
+        (scored,) = scored_batches([pa.record_batch([texts, texts], names=["doc_id", "text"])], shared.value)
+        return scored.column(1)
 
     z = surprises(F.col("text").cast("string")) * model.slope + model.level
     return docs.where(1 / (1 + F.exp(-z)) < TOXIC_SCORE)

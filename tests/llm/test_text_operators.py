@@ -5,8 +5,11 @@ import hashlib
 import os
 import random
 import re
+import subprocess
+import sys
 import zlib
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -355,3 +358,9 @@ def test_shingle_counts_of_a_task_take_room_for_its_texts_not_for_the_table():
     assert sum(map(len, rows["counts"].to_pylist())) < 100_000
     sums = pa.Table.from_batches(summed_segments(rows.to_batches() * 2))
     assert sum(sum(x) for x in sums["counts"].to_pylist()) == 2 * 2 * 296
+
+
+def test_text_operators_do_without_pandas():
+    # Every Python worker would hold its own copy.
+    code = "import sys; import corpus_pipeline; sys.exit('pandas' in sys.modules)"
+    assert subprocess.run([sys.executable, "-c", code], cwd=Path(__file__).parents[2]).returncode == 0
